@@ -1,0 +1,14 @@
+WITH
+dates AS (
+    SELECT CAST(d AS DATE) AS date_day,
+        CAST(year(d) AS BIGINT) AS year, CAST(quarter(d) AS BIGINT) AS quarter, CAST(month(d) AS BIGINT) AS month,
+        monthname(d) AS month_name, CAST(weekofyear(d) AS BIGINT) AS iso_week,
+        CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week, dayname(d) AS day_name,
+        dayofweek(d) IN (0, 6) AS is_weekend,
+        CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+        CAST(date_trunc('week', d) AS DATE) AS week_start_date
+    FROM range(DATE '2025-01-01',
+               CAST(CAST(timezone('America/New_York', now()) AS DATE) + INTERVAL 1 YEAR AS DATE),
+               INTERVAL 1 DAY) t(d)
+)
+SELECT * FROM dates
