@@ -131,33 +131,33 @@ def advance_history(history: DataFrame, current: DataFrame, as_of: dt.date | Col
         "valid_to", F.when(F.col("valid_to") >= at, FAR_FUTURE()).otherwise(F.col("valid_to"))
     )
     is_open = F.col("valid_to") == FAR_FUTURE()
-    closed = reopened.where(~is_open)
-    open_rows = reopened.where(is_open)
+    closed = reopened.where(~is_open).select(*VERSION_COLUMNS)
     snap = current.where(F.col("station_id").isNotNull()).select("station_id", "gbfs_station_id", *TRACKED)
-    j = open_rows.alias("h").join(snap.alias("c"), F.col("h.station_id") == F.col("c.station_id"), "full")
+    j = reopened.where(is_open).alias("h").join(
+        snap.alias("c"), F.col("h.station_id") == F.col("c.station_id"), "full"
+    )
     h_present = F.col("h.station_id").isNotNull()
     c_present = F.col("c.station_id").isNotNull()
     changed = h_present & c_present & _changed("h", "c")
-    keep_h = h_present & c_present & ~_changed("h", "c")
-    close_h = h_present & (~c_present | changed)
-    open_c = c_present & (~h_present | changed)
-    h_cols = [F.col(f"h.{c}").alias(c) for c in VERSION_COLUMNS]
-    unchanged = j.where(keep_h).select(*h_cols)
-    closing = j.where(close_h).select(
-        *[F.col(f"h.{c}").alias(c) for c in VERSION_COLUMNS if c != "valid_to"], at.alias("valid_to")
-    )
-    opening = j.where(open_c).select(
-        F.col("c.station_id").alias("station_id"),
-        F.col("c.gbfs_station_id").alias("gbfs_station_id"),
-        *[F.col(f"c.{c}").alias(c) for c in TRACKED],
-        at.alias("valid_from"),
-        FAR_FUTURE().alias("valid_to"),
+
+    def version(side: str, valid_from: Column, valid_to: Column) -> Column:
+        return F.struct(
+            F.col(f"{side}.station_id").alias("station_id"),
+            F.col(f"{side}.gbfs_station_id").alias("gbfs_station_id"),
+            *[F.col(f"{side}.{c}").alias(c) for c in TRACKED],
+            valid_from.alias("valid_from"),
+            valid_to.alias("valid_to"),
+        )
+
+    # Each joined pair yields the versions it leaves behind: the open version
+    # kept or closed at ``as_of``, and a version opened at ``as_of``.
+    kept_or_closed = F.when(
+        h_present,
+        version("h", F.col("h.valid_from"), F.when(~c_present | changed, at).otherwise(F.col("h.valid_to"))),
     )
-    parts = [closed.select(*VERSION_COLUMNS), unchanged, closing.select(*VERSION_COLUMNS), opening]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    opened = F.when(c_present & (~h_present | changed), version("c", at, FAR_FUTURE()))
+    outcomes = j.select(F.inline(F.array(kept_or_closed, opened))).where(F.col("station_id").isNotNull())
+    return closed.unionByName(outcomes.select(*VERSION_COLUMNS))
 
 
 def trip_only_stations(from_trips: DataFrame, versions: DataFrame) -> DataFrame:

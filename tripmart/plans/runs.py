@@ -18,6 +18,7 @@ from tripmart.datasets import Datasets
 from tripmart.operators import dedup, enrich, history, marts, quality, staging, stations
 from tripmart.plans.warehouse import (
     RefreshResult,
+    read_partitions,
     read_stored,
     refresh_incremental,
     replace_partitions,
@@ -40,11 +41,6 @@ STATIONS_FROM_TRIPS = struct(
     "station_id string, station_name string, station_lat double, station_lng double, "
     "first_trip_at timestamp, last_trip_at timestamp"
 )
-HISTORY_LOG = struct(
-    "station_id string, gbfs_station_id string, station_name string, region_id string, "
-    "capacity bigint, is_charging boolean, station_lat double, station_lng double, "
-    "valid_from timestamp, valid_to timestamp, as_of date"
-)
 
 
 class CheckFailed(RuntimeError):
@@ -82,8 +78,8 @@ def load_trip_month(
         raise trip_source.TripLoadError(f"month {month} not loaded, malformed values: {sample}")
     rows = trip_source.typed_trip_rows(text_rows, month, loaded_at)
     replace_partitions(rows, wh.path("raw_trips"), "_batch_month")
-    stored = wh.read(spark, "raw_trips", RAW_TRIPS)
-    return stored.where(F.col("_batch_month") == F.lit(trip_source.month_start(month))).count()
+    start = trip_source.month_start(month)
+    return read_partitions(spark, wh.path("raw_trips"), "_batch_month", [start], RAW_TRIPS).count()
 
 
 def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> int:
@@ -93,10 +89,11 @@ def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -
     """
     configure(spark)
     rows = station_source.flatten_feed(feed)
-    replace_partitions(rows, wh.path("raw_stations"), "_snapshot_date")
     dates = [r[0] for r in rows.select("_snapshot_date").distinct().collect()]
-    stored = wh.read(spark, "raw_stations", RAW_STATIONS)
-    return stored.where(F.col("_snapshot_date").isin(dates)).count() if dates else 0
+    if not dates:
+        return 0
+    replace_partitions(rows, wh.path("raw_stations"), "_snapshot_date")
+    return read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", dates, RAW_STATIONS).count()
 
 
 # Incremental trip tables
@@ -156,46 +153,104 @@ def refresh_fct_trips(spark: SparkSession, wh: Warehouse, full_refresh: bool = F
 
 
 # Station history
+#
+# Every history state is stored whole in its own folder ``station_history/as_of=<date>``,
+# so earlier states stay readable and a replay of a date rewrites only its own folder.
+# A small index table lists the dates written, which is how the newest state is found.
 
+HISTORY_INDEX = struct("as_of date")
 
-def current_history(spark: SparkSession, wh: Warehouse, before: dt.date | None = None) -> DataFrame | None:
-    """The newest stored history (optionally the newest strictly before a date).
 
-    Every run writes a complete history under its own ``as_of`` partition, so
-    earlier states stay readable and a replay of a date replaces only its own.
-    """
-    log = wh.read(spark, "station_history", HISTORY_LOG)
-    if log is None:
-        return None
-    if before is not None:
-        log = log.where(F.col("as_of") < F.lit(before))
-    newest = log.agg(F.max("as_of")).first()[0]
-    if newest is None:
-        return None
-    return log.where(F.col("as_of") == F.lit(newest)).select(*STATION_VERSIONS.fieldNames())
+def history_folder(wh: Warehouse, as_of: dt.date) -> str:
+    return f"{wh.path('station_history')}/as_of={as_of.isoformat()}"
+
+
+def history_dates(spark: SparkSession, wh: Warehouse) -> list[dt.date]:
+    """Dates with a stored history state (one row per state: a calendar-bounded list)."""
+    index = wh.read(spark, "station_history_index", HISTORY_INDEX)
+    return [] if index is None else sorted({r[0] for r in index.collect()})
+
+
+def read_history(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> DataFrame:
+    return spark.read.schema(STATION_VERSIONS).parquet(history_folder(wh, as_of))
+
+
+def current_history(spark: SparkSession, wh: Warehouse, before: dt.date | None = None) -> DataFrame | None:
+    """The newest stored history state (optionally the newest strictly before a date)."""
+    dates = [d for d in history_dates(spark, wh) if before is None or d < before]
+    return read_history(spark, wh, dates[-1]) if dates else None
 
 
-def store_history(history_df: DataFrame, wh: Warehouse, as_of: dt.date) -> None:
-    replace_partitions(history_df.withColumn("as_of", F.lit(as_of)), wh.path("station_history"), "as_of")
+def store_history(spark: SparkSession, history_df: DataFrame, wh: Warehouse, as_of: dt.date) -> DataFrame:
+    """Write a history state to its own folder, then record its date in the index."""
+    history_df.select(*STATION_VERSIONS.fieldNames()).write.mode("overwrite").parquet(history_folder(wh, as_of))
+    # A repeated date is harmless here: readers take the set of dates.
+    spark.createDataFrame([(as_of,)], HISTORY_INDEX).write.mode("append").parquet(wh.path("station_history_index"))
+    return read_history(spark, wh, as_of)
 
 
-def advance_station_history(spark: SparkSession, wh: Warehouse, snapshot_date: dt.date) -> DataFrame:
+def advance_station_history(
+    spark: SparkSession, wh: Warehouse, snapshot_date: dt.date, base_as_of: dt.date | None = None
+) -> DataFrame:
     """Apply one stored snapshot date to the stored history and store the result.
 
-    A snapshot repeating a non-null station id fails the step and leaves the
-    history as it was. The new history is written to its own ``as_of``
-    location; replaying a date replaces that location.
+    The base is the newest state before ``snapshot_date`` (or ``base_as_of``
+    when the caller knows it, as a replay does). A snapshot repeating a
+    non-null station id fails the step and leaves the history as it was. The
+    new state goes to its own folder; replaying a date rewrites that folder.
     """
     configure(spark)
-    raw = wh.read(spark, "raw_stations", RAW_STATIONS)
-    staged = staging.stage_stations(raw).where(F.col("_snapshot_date") == F.lit(snapshot_date))
+    raw = read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", [snapshot_date], RAW_STATIONS)
+    staged = staging.stage_stations(raw)
     history.check_unique_snapshot(staged)
-    base = current_history(spark, wh, before=snapshot_date)
+    if base_as_of is not None:
+        base = read_history(spark, wh, base_as_of)
+    else:
+        base = current_history(spark, wh, before=snapshot_date)
     if base is None:
         base = spark.createDataFrame([], STATION_VERSIONS)
-    new = history.advance_history(base, staged, snapshot_date).checkpoint(eager=True)
-    store_history(new, wh, snapshot_date)
-    return current_history(spark, wh)
+    return store_history(spark, history.advance_history(base, staged, snapshot_date), wh, snapshot_date)
+
+
+def replay_station_history(
+    spark: SparkSession,
+    wh: Warehouse,
+    days: list[dt.date],
+    base_as_of: dt.date | None = None,
+    checkpoint_every: int = 8,
+):
+    """Apply the daily step for several snapshot dates, in ascending order, and store the result.
+
+    Dates whose snapshot repeats a station id are found in one pass and
+    skipped (their step would fail and leave the history unchanged). The
+    steps are chained lazily and the lineage is cut with a checkpoint every
+    few dates, so a long replay costs a few jobs rather than several per day.
+    Returns the stored final state and the skipped dates.
+    """
+    configure(spark)
+    days = sorted(days)
+    state = spark.createDataFrame([], STATION_VERSIONS) if base_as_of is None else read_history(spark, wh, base_as_of)
+    if not days:
+        return state, []
+    raw = read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", days, RAW_STATIONS)
+    staged = staging.stage_stations(raw)
+    repeated = (
+        staged.where(F.col("station_id").isNotNull())
+        .groupBy("_snapshot_date", "station_id")
+        .count()
+        .where(F.col("count") > 1)
+        .select("_snapshot_date")
+        .distinct()
+    )
+    skipped = sorted(r[0] for r in repeated.collect())
+    usable = [d for d in days if d not in skipped]
+    for i, day in enumerate(usable, start=1):
+        state = history.advance_history(state, staged.where(F.col("_snapshot_date") == F.lit(day)), day)
+        if i % checkpoint_every == 0:
+            state = state.checkpoint(eager=True)
+    if usable:
+        state = store_history(spark, state, wh, usable[-1])
+    return state, skipped
 
 
 def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -203,8 +258,7 @@ def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
     configure(spark)
     staged = staging.stage_stations(wh.read(spark, "raw_stations", RAW_STATIONS))
     newest = staged.agg(F.max("_snapshot_date")).first()[0]
-    store_history(history.station_versions(staged), wh, newest)
-    return current_history(spark, wh)
+    return store_history(spark, history.station_versions(staged), wh, newest)
 
 
 # Rebuilds

@@ -73,6 +73,19 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
         return None
 
 
+def read_partitions(
+    spark: SparkSession, path: str, column: str, values: list, schema: T.StructType
+) -> DataFrame:
+    """Only the named partitions of a stored table, without listing the others.
+
+    ``basePath`` keeps the partition column in the rows. Useful for jobs that
+    know their partition (a day's step), where opening the table root would
+    list every partition folder.
+    """
+    folders = [f"{path.rstrip('/')}/{column}={v}" for v in values]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The schema the stored files actually have (partition column included)."""
     df = read_stored(spark, path)
