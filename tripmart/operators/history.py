@@ -8,7 +8,9 @@ snapshot date they come from, so replays are repeatable.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,104 @@ def station_versions(staged: DataFrame) -> DataFrame:
     )
 
 
+REPLAY_SPANS = "station_id string, _open_idx long, _from_date date, _to_date date"
+
+
+def _same(a, b) -> bool:
+    """Null-safe equality of two values coming from Arrow (None or NaN is null)."""
+    a_null = a is None or (isinstance(a, float) and math.isnan(a))
+    b_null = b is None or (isinstance(b, float) and math.isnan(b))
+    if a_null or b_null:
+        return a_null and b_null
+    return a == b
+
+
+def _replay_station(rows: pd.DataFrame) -> pd.DataFrame:
+    """The daily step applied to one station's snapshot rows, date by date.
+
+    ``rows`` holds the station's rows on usable snapshot dates with their
+    ``date_idx`` and the next usable date (``next_date``). Walking them in
+    date order, a version opens on the first appearance; it closes and a new
+    one opens when a tracked value changes; it closes at the next usable date
+    after the station's last appearance when the station is absent there.
+    Returns one span per version: the index of the row that opened it and its
+    bounds as dates (no upper bound while it is open).
+    """
+    rows = rows.sort_values("date_idx")
+    last_idx = rows["last_idx"].iloc[0]
+    spans = []
+    open_row = None
+    prev = None
+    for r in rows.itertuples(index=False):
+        if open_row is None:
+            open_row = r
+        elif r.date_idx != prev.date_idx + 1:
+            spans.append((open_row.date_idx, open_row.snapshot_date, prev.next_date))
+            open_row = r
+        elif not all(_same(getattr(r, c), getattr(prev, c)) for c in TRACKED):
+            spans.append((open_row.date_idx, open_row.snapshot_date, r.snapshot_date))
+            open_row = r
+        prev = r
+    if open_row is not None:
+        to_date = prev.next_date if prev.date_idx < last_idx else None
+        spans.append((open_row.date_idx, open_row.snapshot_date, to_date))
+    station = rows["station_id"].iloc[0]
+    return pd.DataFrame(
+        {
+            "station_id": [station] * len(spans),
+            "_open_idx": [s[0] for s in spans],
+            "_from_date": [s[1] for s in spans],
+            "_to_date": [s[2] for s in spans],
+        }
+    )
+
+
+def replay_history(staged: DataFrame) -> DataFrame:
+    """History after applying every stored snapshot date in order, starting empty.
+
+    The daily step only ever looks at one station at a time (plus which dates
+    are usable), so the day-by-day replay runs as one distributed job: rows
+    are grouped by station and each group is walked in date order by
+    :func:`_replay_station`. A group holds one row per snapshot date of one
+    station, bounded by the calendar however many stations there are. The
+    walk emits only version bounds; the attribute values are joined back from
+    the opening row, so values never pass through Python. Dates on which a
+    station id repeats fail their step and are skipped, as the daily job does.
+    """
+    dates = usable_snapshot_dates(staged)
+    bounds = dates.select(
+        "_snapshot_date",
+        "date_idx",
+        F.lead("_snapshot_date").over(Window.orderBy("date_idx")).alias("_next_date"),
+        F.max("date_idx").over(Window.partitionBy()).alias("_last_idx"),
+    )
+    rows = (
+        staged.where(F.col("station_id").isNotNull())
+        .join(bounds, "_snapshot_date")
+        .select("station_id", "gbfs_station_id", *TRACKED, "_snapshot_date", "date_idx", "_next_date", "_last_idx")
+    )
+    walk = rows.select(
+        "station_id",
+        *TRACKED,
+        F.col("_snapshot_date").alias("snapshot_date"),
+        "date_idx",
+        F.col("_next_date").alias("next_date"),
+        F.col("_last_idx").alias("last_idx"),
+    )
+    spans = walk.groupBy("station_id").applyInPandas(_replay_station, REPLAY_SPANS)
+    opened = rows.select(
+        "station_id", F.col("date_idx").alias("_open_idx"), "gbfs_station_id", *TRACKED
+    )
+    out = spans.join(opened, ["station_id", "_open_idx"])
+    return out.select(
+        "station_id",
+        "gbfs_station_id",
+        *TRACKED,
+        date_midnight_utc(F.col("_from_date")).alias("valid_from"),
+        F.coalesce(date_midnight_utc(F.col("_to_date")), FAR_FUTURE()).alias("valid_to"),
+    )
+
+
 def check_unique_snapshot(current: DataFrame) -> None:
     """Fail when a snapshot lists a non-null station id more than once."""
     dup = (

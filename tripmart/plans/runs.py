@@ -234,6 +234,13 @@ def replay_station_history(
         return state, []
     raw = read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", days, RAW_STATIONS)
     staged = staging.stage_stations(raw)
+    if base_as_of is None:
+        # From an empty history the per-station replay gives the same result in one job.
+        usable = [r[0] for r in history.usable_snapshot_dates(staged).select("_snapshot_date").collect()]
+        skipped = [d for d in days if d not in set(usable)]
+        if not usable:
+            return state, skipped
+        return store_history(spark, history.replay_history(staged), wh, max(usable)), skipped
     repeated = (
         staged.where(F.col("station_id").isNotNull())
         .groupBy("_snapshot_date", "station_id")
