@@ -61,11 +61,12 @@ class Datasets:
 
     @cached_property
     def known_station_ids(self) -> DataFrame:
-        return dedup.known_station_ids(self.trips_staged)
+        # Staging passes station ids through unchanged, so raw ids are the staged ids.
+        return dedup.known_station_ids(self.raw_trips)
 
     @cached_property
     def trips_deduplicated(self) -> DataFrame:
-        return dedup.deduplicate_trips(self.trips_staged, self.known_station_ids)
+        return dedup.deduplicate_raw_trips(self.raw_trips, self.known_station_ids)
 
     @cached_property
     def trips_enriched(self) -> DataFrame:

@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import ONE_DECIMAL_ID, TWO_DECIMAL_ID
+from tripmart.functions.time import NEW_YORK
+from tripmart.operators.staging import stage_trips
 from tripmart.schemas import STG_TRIPS
 
 # Order of "latest file wins": newest batch, then the greatest file name as
 # text. The remaining columns only make full ties deterministic.
 LATEST_FIRST = ["_batch_month", "_source_file"]
 
+# The same order over raw rows. Staged columns are functions of these (the
+# UTC instants and the repair flag follow from the wall-clock times), so the
+# copy kept from raw rows is the copy kept from staged rows.
+RAW_LATEST_FIRST = LATEST_FIRST + [
+    "ride_id", "start_station_id", "end_station_id", "rideable_type", "member_casual",
+    "start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat", "end_lng",
+    "started_at", "ended_at", "_loaded_at",
+]
+
 
 def station_id_values(trips: DataFrame) -> DataFrame:
     """Every start and end station id of every trip, one column ``station_id``."""
@@ -31,17 +42,20 @@ def known_station_ids(staged: DataFrame) -> DataFrame:
     return ids.where(F.col("station_id").rlike(TWO_DECIMAL_ID)).distinct()
 
 
-def keep_latest(staged: DataFrame, key: str = "ride_id") -> DataFrame:
+def keep_latest(rows: DataFrame, key: str = "ride_id", order: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the copy from the newest batch, then the greatest file name.
 
+    ``order`` lists the columns compared, most significant first; it defaults
+    to the batch, the file name, then every other column in table order.
     Expressed as a grouped ``max`` over a struct whose leading fields are the
     ordering, so Spark pre-aggregates per partition before the shuffle; a ride
     delivered many times never lands whole in one task.
     """
-    rest = [c for c in staged.columns if c not in LATEST_FIRST]
-    ordered = F.struct(*[F.col(c) for c in LATEST_FIRST + rest])
-    latest = staged.groupBy(key).agg(F.max(ordered).alias("_latest"))
-    return latest.select("_latest.*").select(*staged.columns)
+    if order is None:
+        order = LATEST_FIRST + [c for c in rows.columns if c not in LATEST_FIRST]
+    ordered = F.struct(*[F.col(c) for c in order])
+    latest = rows.groupBy(key).agg(F.max(ordered).alias("_latest"))
+    return latest.select("_latest.*").select(*rows.columns)
 
 
 def id_repairs(known: DataFrame) -> DataFrame:
@@ -87,3 +101,16 @@ def deduplicate_trips(staged: DataFrame, known: DataFrame | None = None) -> Data
     if known is None:
         known = known_station_ids(staged)
     return repair_station_ids(keep_latest(staged), known).select(*STG_TRIPS.fieldNames())
+
+
+def deduplicate_raw_trips(raw: DataFrame, known: DataFrame | None = None, tz: str = NEW_YORK) -> DataFrame:
+    """Deduplicated trips straight from raw rows: the same rows as staging first.
+
+    The latest copy of each ride is chosen on the raw columns and only the
+    kept rows are staged, so the shuffle carries the narrower raw rows and the
+    time-zone conversion runs after it, once per ride, in parallel.
+    """
+    if known is None:
+        known = known_station_ids(raw)
+    kept = keep_latest(raw, order=RAW_LATEST_FIRST)
+    return repair_station_ids(stage_trips(kept, tz), known).select(*STG_TRIPS.fieldNames())

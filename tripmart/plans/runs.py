@@ -109,18 +109,17 @@ def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh:
     """
     configure(spark)
     raw = wh.read(spark, "raw_trips", RAW_TRIPS)
-    staged = staging.stage_trips(raw)
 
     def build_since(w, stored):
-        recent = staged.where(F.col("_batch_month") >= F.lit(w))
+        recent = raw.where(F.col("_batch_month") >= F.lit(w))
         known = dedup.known_station_ids(recent).unionByName(dedup.known_station_ids(stored)).distinct()
-        return dedup.deduplicate_trips(recent, known)
+        return dedup.deduplicate_raw_trips(recent, known)
 
     return refresh_incremental(
         spark,
         "trips_deduplicated",
         wh.path("trips_deduplicated"),
-        lambda: dedup.deduplicate_trips(staged),
+        lambda: dedup.deduplicate_raw_trips(raw),
         build_since,
         STG_TRIPS,
         cluster_by=["start_station_id"],
