@@ -215,21 +215,19 @@ def rebalancing_candidates(
 def dense_station_days(stations: DataFrame, daily: DataFrame, dates: DataFrame) -> DataFrame:
     """Every current station on every calendar day of the trip span, idle days as zeros.
 
-    The span is the least to the greatest ``date_day`` of the daily flows. The
-    grid is the feature, so its size is stations times days; it is produced
-    per station by joining the bounded calendar on a constant key and
-    left-joining the flows.
+    The span is the least to the greatest ``date_day`` of the daily flows, a
+    one-row aggregate attached to each station. Each station then generates
+    its own days with ``sequence`` (no cross join), days missing from the
+    calendar are dropped by a join with the bounded calendar, and the flows
+    are left-joined on the full key. The grid itself is the feature, so its
+    size is stations times days.
     """
-    span = daily.agg(F.min("date_day").alias("_lo"), F.max("date_day").alias("_hi"))
-    days = (
-        dates.select("date_day")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(span.withColumn("_k", F.lit(1))), "_k")
-        .where((F.col("date_day") >= F.col("_lo")) & (F.col("date_day") <= F.col("_hi")))
-        .select("date_day", "_k")
-    )
+    span = daily.agg(F.min("date_day").alias("_lo"), F.max("date_day").alias("_hi")).withColumn("_k", F.lit(1))
     ids = stations.where(F.col("station_id").isNotNull()).select("station_id", F.lit(1).alias("_k"))
-    grid = ids.join(F.broadcast(days), "_k").drop("_k")
+    grid = ids.join(F.broadcast(span), "_k").select(
+        "station_id", F.explode(F.sequence("_lo", "_hi")).alias("date_day")
+    )
+    grid = grid.join(F.broadcast(dates.select("date_day")), "date_day")
     flows = daily.select("station_id", "date_day", "departures_cnt", "arrivals_cnt", "net_flow")
     out = grid.join(flows, ["station_id", "date_day"], "left").select(
         "station_id",
