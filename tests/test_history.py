@@ -154,3 +154,23 @@ def test_replay_equals_backfill_on_odd_rows(spark, odd):
     a = _fmt(history.replay_history(staged))
     b = _fmt(history.station_versions(staged))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replay_from_a_stored_base_equals_backfill(spark):
+    staged = _snapshots(spark)
+    cut = dt.date(2026, 1, 3)
+    base = history.replay_history(staged.where(F.col("_snapshot_date") < F.lit(cut))).checkpoint(eager=True)
+    rest = history.replay_history(staged.where(F.col("_snapshot_date") >= F.lit(cut)), base)
+    assert _text_set(rest) == EXPECTED
+
+
+def test_replay_from_base_on_odd_rows(spark, odd):
+    from tripmart.sources.tables import read_station_rows
+
+    staged = staging.stage_stations(read_station_rows(spark, odd))
+    days = sorted(r[0] for r in staged.select("_snapshot_date").distinct().collect())
+    cut = days[len(days) // 2]
+    base = history.replay_history(staged.where(F.col("_snapshot_date") < F.lit(cut))).checkpoint(eager=True)
+    a = _fmt(history.replay_history(staged.where(F.col("_snapshot_date") >= F.lit(cut)), base))
+    b = _fmt(history.station_versions(staged))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

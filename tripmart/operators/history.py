@@ -153,17 +153,20 @@ def _replay_station(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def replay_history(staged: DataFrame) -> DataFrame:
-    """History after applying every stored snapshot date in order, starting empty.
-
-    The daily step only ever looks at one station at a time (plus which dates
-    are usable), so the day-by-day replay runs as one distributed job: rows
-    are grouped by station and each group is walked in date order by
-    :func:`_replay_station`. A group holds one row per snapshot date of one
-    station, bounded by the calendar however many stations there are. The
-    walk emits only version bounds; the attribute values are joined back from
-    the opening row, so values never pass through Python. Dates on which a
-    station id repeats fail their step and are skipped, as the daily job does.
+def replay_history(staged: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """History after applying every snapshot date of ``staged`` in order.
+
+    Starts from ``base`` (a stored history older than every date of
+    ``staged``) or from an empty history. The daily step only ever looks at
+    one station at a time (plus which dates are usable), so the day-by-day
+    replay runs as one distributed job: rows are grouped by station and each
+    group is walked in date order by :func:`_replay_station`. A group holds
+    one row per snapshot date of one station, bounded by the calendar however
+    many stations there are. An open version of ``base`` enters the walk as
+    the station's state before the first date. The walk emits only version
+    bounds; the attribute values are joined back from the row that opened the
+    version, so values never pass through Python. Dates on which a station id
+    repeats fail their step and are skipped, as the daily job does.
     """
     dates = usable_snapshot_dates(staged)
     bounds = dates.select(
@@ -175,8 +178,28 @@ def replay_history(staged: DataFrame) -> DataFrame:
     rows = (
         staged.where(F.col("station_id").isNotNull())
         .join(bounds, "_snapshot_date")
-        .select("station_id", "gbfs_station_id", *TRACKED, "_snapshot_date", "date_idx", "_next_date", "_last_idx")
+        .select(
+            "station_id", "gbfs_station_id", *TRACKED, "_snapshot_date", "date_idx", "_next_date", "_last_idx",
+            date_midnight_utc(F.col("_snapshot_date")).alias("_valid_from"),
+        )
     )
+    closed = None
+    if base is not None:
+        is_open = F.col("valid_to") == FAR_FUTURE()
+        closed = base.where(~is_open).select(*VERSION_COLUMNS)
+        first = bounds.where(F.col("date_idx") == 1).select(
+            F.col("_snapshot_date").alias("_next_date"), "_last_idx", F.lit(1).alias("_k")
+        )
+        # The open versions as the state before the first date (index 0); the
+        # first date and the date count are one row, attached by a broadcast.
+        start = base.where(is_open).withColumn("_k", F.lit(1)).join(F.broadcast(first), "_k").select(
+            "station_id", "gbfs_station_id", *TRACKED,
+            F.lit(None).cast("date").alias("_snapshot_date"),
+            F.lit(0).cast("int").alias("date_idx"),
+            "_next_date", "_last_idx",
+            F.col("valid_from").alias("_valid_from"),
+        )
+        rows = rows.unionByName(start)
     walk = rows.select(
         "station_id",
         *TRACKED,
@@ -187,16 +210,16 @@ def replay_history(staged: DataFrame) -> DataFrame:
     )
     spans = walk.groupBy("station_id").applyInPandas(_replay_station, REPLAY_SPANS)
     opened = rows.select(
-        "station_id", F.col("date_idx").alias("_open_idx"), "gbfs_station_id", *TRACKED
+        "station_id", F.col("date_idx").cast("long").alias("_open_idx"), "gbfs_station_id", *TRACKED, "_valid_from"
     )
-    out = spans.join(opened, ["station_id", "_open_idx"])
-    return out.select(
+    out = spans.join(opened, ["station_id", "_open_idx"]).select(
         "station_id",
         "gbfs_station_id",
         *TRACKED,
-        date_midnight_utc(F.col("_from_date")).alias("valid_from"),
+        F.col("_valid_from").alias("valid_from"),
         F.coalesce(date_midnight_utc(F.col("_to_date")), FAR_FUTURE()).alias("valid_to"),
     )
+    return out if closed is None else closed.unionByName(out)
 
 
 def check_unique_snapshot(current: DataFrame) -> None:

@@ -216,15 +216,14 @@ def replay_station_history(
     wh: Warehouse,
     days: list[dt.date],
     base_as_of: dt.date | None = None,
-    checkpoint_every: int = 8,
 ):
     """Apply the daily step for several snapshot dates, in ascending order, and store the result.
 
-    Dates whose snapshot repeats a station id are found in one pass and
-    skipped (their step would fail and leave the history unchanged). The
-    steps are chained lazily and the lineage is cut with a checkpoint every
-    few dates, so a long replay costs a few jobs rather than several per day.
-    Returns the stored final state and the skipped dates.
+    Starts from the stored state of ``base_as_of`` (or empty). Dates whose
+    snapshot repeats a station id are found in one pass and skipped (their
+    step would fail and leave the history unchanged). All dates are replayed
+    in one job, per station (:func:`history.replay_history`), rather than one
+    job per date. Returns the stored final state and the skipped dates.
     """
     configure(spark)
     days = sorted(days)
@@ -233,30 +232,13 @@ def replay_station_history(
         return state, []
     raw = read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", days, RAW_STATIONS)
     staged = staging.stage_stations(raw)
-    if base_as_of is None:
-        # From an empty history the per-station replay gives the same result in one job.
-        usable = [r[0] for r in history.usable_snapshot_dates(staged).select("_snapshot_date").collect()]
-        skipped = [d for d in days if d not in set(usable)]
-        if not usable:
-            return state, skipped
-        return store_history(spark, history.replay_history(staged), wh, max(usable)), skipped
-    repeated = (
-        staged.where(F.col("station_id").isNotNull())
-        .groupBy("_snapshot_date", "station_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select("_snapshot_date")
-        .distinct()
-    )
-    skipped = sorted(r[0] for r in repeated.collect())
-    usable = [d for d in days if d not in skipped]
-    for i, day in enumerate(usable, start=1):
-        state = history.advance_history(state, staged.where(F.col("_snapshot_date") == F.lit(day)), day)
-        if i % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-    if usable:
-        state = store_history(spark, state, wh, usable[-1])
-    return state, skipped
+    usable = [r[0] for r in history.usable_snapshot_dates(staged).select("_snapshot_date").collect()]
+    skipped = [d for d in days if d not in set(usable)]
+    if not usable:
+        return state, skipped
+    base = None if base_as_of is None else state
+    replayed = history.replay_history(staged, base)
+    return store_history(spark, replayed, wh, max(usable)), skipped
 
 
 def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -67,8 +67,10 @@ def replace_partitions(
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """A stored table, or ``None`` when nothing was written there yet."""
     try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
+        if schema is None:
+            return spark.read.parquet(path)
+        # The partition column is read last; restore the declared order.
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException:
         return None
 
@@ -83,7 +85,7 @@ def read_partitions(
     list every partition folder.
     """
     folders = [f"{path.rstrip('/')}/{column}={v}" for v in values]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
