@@ -42,6 +42,12 @@ def known_station_ids(staged: DataFrame) -> DataFrame:
     return ids.where(F.col("station_id").rlike(TWO_DECIMAL_ID)).distinct()
 
 
+def batch_station_ids(trips: DataFrame) -> DataFrame:
+    """Distinct two-decimal station ids per ``_batch_month`` (stations times batches rows)."""
+    ids = trips.select("_batch_month", F.explode(F.array("start_station_id", "end_station_id")).alias("station_id"))
+    return ids.where(F.col("station_id").rlike(TWO_DECIMAL_ID)).select("station_id", "_batch_month").distinct()
+
+
 def keep_latest(rows: DataFrame, key: str = "ride_id", order: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the copy from the newest batch, then the greatest file name.
 

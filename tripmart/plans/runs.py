@@ -99,11 +99,33 @@ def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -
 # Incremental trip tables
 
 
+KNOWN_IDS_BY_BATCH = struct("station_id string, _batch_month date")
+
+
+def _store_known_ids(spark: SparkSession, wh: Warehouse, result: RefreshResult) -> None:
+    """Keep the two-decimal ids of each stored batch beside the deduplicated trips.
+
+    The side table is partitioned like the trips, so an incremental refresh
+    replaces only the batches it rewrote and reads the ids of older batches
+    from a table of stations times batches instead of rescanning every trip.
+    """
+    path = wh.path("trips_deduplicated_ids")
+    if result.full_refresh:
+        ids = dedup.batch_station_ids(wh.read(spark, "trips_deduplicated", STG_TRIPS))
+        write_table(ids, path, "_batch_month")
+    elif result.partitions_written:
+        rows = read_partitions(
+            spark, wh.path("trips_deduplicated"), "_batch_month", result.partitions_written, STG_TRIPS
+        )
+        replace_partitions(dedup.batch_station_ids(rows), path, "_batch_month")
+
+
 def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh: bool = False) -> RefreshResult:
     """Recompute deduplicated trips from the last stored batch onwards (inclusive).
 
     Known ids are those of the recomputed rows plus every two-decimal id of
-    the stored table, so a repair learned earlier still applies. Rides stored
+    the stored table, so a repair learned earlier still applies; the stored
+    ids come from the per-batch side table when it exists. Rides stored
     before the watermark and delivered again stay twice, which the uniqueness
     check reports; a full refresh fixes it.
     """
@@ -112,10 +134,12 @@ def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh:
 
     def build_since(w, stored):
         recent = raw.where(F.col("_batch_month") >= F.lit(w))
-        known = dedup.known_station_ids(recent).unionByName(dedup.known_station_ids(stored)).distinct()
+        side = wh.read(spark, "trips_deduplicated_ids", KNOWN_IDS_BY_BATCH)
+        earlier = dedup.known_station_ids(stored) if side is None else side.select("station_id")
+        known = dedup.known_station_ids(recent).unionByName(earlier).distinct()
         return dedup.deduplicate_raw_trips(recent, known)
 
-    return refresh_incremental(
+    result = refresh_incremental(
         spark,
         "trips_deduplicated",
         wh.path("trips_deduplicated"),
@@ -125,6 +149,8 @@ def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh:
         cluster_by=["start_station_id"],
         full_refresh=full_refresh,
     )
+    _store_known_ids(spark, wh, result)
+    return result
 
 
 def _fact_from(dedup_rows: DataFrame, spark: SparkSession) -> DataFrame:
