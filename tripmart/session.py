@@ -23,6 +23,10 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Lineage is cut with reliable checkpoints in the cluster's shared folder.
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared)
     return spark
 
 
