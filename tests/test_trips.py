@@ -121,3 +121,31 @@ def test_deduplicated_rides_are_unique(spark, sf001):
 
     out = dedup.deduplicate_raw_trips(read_trip_rows(spark, sf001))
     assert out.groupBy("ride_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_duplicate_deliveries_against_brute_force(spark, odd):
+    from collections import defaultdict
+
+    from tripmart.operators import audits
+    from tripmart.sources.tables import read_trip_rows
+
+    raw = read_trip_rows(spark, odd)
+    copies = defaultdict(list)
+    for r in raw.collect():
+        copies[r["ride_id"]].append(r)
+    repeated = {k: v for k, v in copies.items() if len(v) > 1}
+    out = audits.duplicate_deliveries(raw).collect()
+    assert len(out) == sum(len(v) for v in repeated.values())
+    kept = dedup.keep_latest(raw, order=dedup.RAW_LATEST_FIRST).collect()
+    kept_by_ride = {r["ride_id"]: (r["_batch_month"], r["_source_file"]) for r in kept}
+    by_ride = defaultdict(list)
+    for r in out:
+        by_ride[r["ride_id"]].append(r)
+    assert set(by_ride) == set(repeated)
+    for ride, rows in by_ride.items():
+        assert all(r["copies"] == len(repeated[ride]) for r in rows)
+        marked = [r for r in rows if r["is_kept"]]
+        assert len(marked) == 1
+        assert (marked[0]["_batch_month"], marked[0]["_source_file"]) == kept_by_ride[ride]
+        trips = {(c["started_at"], c["ended_at"], c["start_station_id"], c["end_station_id"]) for c in repeated[ride]}
+        assert all(r["same_trip"] == (len(trips) == 1) for r in rows)

@@ -41,15 +41,21 @@ def duration_outliers(enriched: DataFrame) -> DataFrame:
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Every copy of every ride delivered more than once, and which copy deduplication keeps.
 
-    Identical rows are first collapsed with their multiplicity, and the
-    per-ride figures (copy count, kept copy, agreement) are partial-then-final
-    aggregates, so a ride repeated very many times is reduced map-side rather
-    than held in one window partition. Copies are expanded back at the end,
-    exactly one of them marked kept.
+    Rides with one row are set aside first. Identical rows are then collapsed
+    with their multiplicity, and the per-ride figures (copy count, kept copy,
+    agreement) are partial-then-final aggregates, so a ride repeated very many
+    times is reduced map-side rather than held in one window partition.
+    Copies are expanded back at the end, exactly one of them marked kept.
     """
     cols = raw.columns
     rest = [c for c in cols if c not in LATEST_FIRST]
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Repeated rides are a small share: find them with a narrow count per ride
+    # (partial aggregate on one column), then shuffle only their rows. The
+    # repeated-ride set is joined without a hint, so adaptive execution
+    # broadcasts it only when its measured size allows.
+    repeated = raw.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("ride_id")
+    copies_only = raw.join(repeated, "ride_id", "left_semi")
+    distinct_rows = copies_only.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     trip = F.struct("started_at", "ended_at", "start_station_id", "end_station_id")
     per_ride = distinct_rows.groupBy(F.col("ride_id").alias("_ride")).agg(
         F.sum("_n").alias("copies"),
