@@ -1,9 +1,7 @@
-"""Session settings the jobs depend on, and where they may write scratch data."""
+"""Session settings the jobs depend on."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Instants are stored and printed in UTC; local time is always derived
@@ -29,16 +27,3 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.sparkContext.setCheckpointDir(shared)
     return spark
 
-
-def shared_scratch(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local temporary folder, so a missing setting is an error.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return f"{root.rstrip('/')}/tripmart-{uuid.uuid4().hex}"
