@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tripmart.llm.frames import Shared, with_text_columns
 
 # Words remembered per Python worker before its memory is emptied.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 
 NEVER = 1 << 60
 

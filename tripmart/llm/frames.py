@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 # Rows handled at once inside a task, so that long texts do not pile up as Python objects.
-SLICE_ROWS = 2000
+SLICE_ROWS = 500
 
 
 class Shared:

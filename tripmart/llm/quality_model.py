@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.frames import Shared, keep_rows, with_text_columns
+from tripmart.llm.frames import SLICE_ROWS, Shared, keep_rows, with_text_columns
 from tripmart.llm.labelled import SAMPLE_DOCUMENTS, chance, is_held_out, labelled_sample, logistic_scale
 
 # Shares of a text from which on an n-gram counts as present.
@@ -96,7 +96,7 @@ def _sampled_indicators(sample: DataFrame) -> list[tuple[int, list[bytes]]]:
     """(label, indicator names) of each sampled document; a level is the last byte of a name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (whole.slice(i, SLICE_ROWS) for whole in batches for i in range(0, whole.num_rows, SLICE_ROWS)):
             texts = b.column(0).cast(pa.binary()).fill_null(b"").to_pylist()
             names = [[g + bytes([level]) for g, level in indicators(t) if len(g) < 40] for t in texts]
             yield pa.RecordBatch.from_arrays([b.column(1), pa.array(names, pa.list_(pa.binary()))], names=["label", "names"])

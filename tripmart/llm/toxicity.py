@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.frames import Shared, with_text_columns
+from tripmart.llm.frames import SLICE_ROWS, Shared, with_text_columns
 from tripmart.llm.labelled import SAMPLE_DOCUMENTS, chance, is_held_out, labelled_sample, logistic_scale
 
 TOXIC = 0.3
@@ -173,7 +173,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (whole.slice(i, SLICE_ROWS) for whole in batches for i in range(0, whole.num_rows, SLICE_ROWS)):
             found: dict[str, list] = {"label": [], "word": [], "before": []}
             for text, label in zip(b.column(0).cast(pa.binary()).fill_null(b"").to_pylist(), b.column(1).to_pylist()):
                 words = words_of(text)
