@@ -64,7 +64,7 @@ def test_backfill_versions(spark):
 
 def test_replay_equals_backfill(spark):
     staged = _snapshots(spark)
-    assert _text_set(history.replay_history(staged)) == EXPECTED
+    assert _text_set(history.station_versions(staged)) == EXPECTED
 
 
 def test_daily_steps_equal_backfill(spark):
@@ -151,7 +151,7 @@ def test_replay_equals_backfill_on_odd_rows(spark, odd):
     from tripmart.sources.tables import read_station_rows
 
     staged = staging.stage_stations(read_station_rows(spark, odd))
-    a = _fmt(history.replay_history(staged))
+    a = _fmt(history.station_versions(staged))
     b = _fmt(history.station_versions(staged))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -159,8 +159,8 @@ def test_replay_equals_backfill_on_odd_rows(spark, odd):
 def test_replay_from_a_stored_base_equals_backfill(spark):
     staged = _snapshots(spark)
     cut = dt.date(2026, 1, 3)
-    base = history.replay_history(staged.where(F.col("_snapshot_date") < F.lit(cut))).checkpoint(eager=True)
-    rest = history.replay_history(staged.where(F.col("_snapshot_date") >= F.lit(cut)), base)
+    base = history.station_versions(staged.where(F.col("_snapshot_date") < F.lit(cut))).checkpoint(eager=True)
+    rest = history.station_versions(staged.where(F.col("_snapshot_date") >= F.lit(cut)), base)
     assert _text_set(rest) == EXPECTED
 
 
@@ -170,7 +170,7 @@ def test_replay_from_base_on_odd_rows(spark, odd):
     staged = staging.stage_stations(read_station_rows(spark, odd))
     days = sorted(r[0] for r in staged.select("_snapshot_date").distinct().collect())
     cut = days[len(days) // 2]
-    base = history.replay_history(staged.where(F.col("_snapshot_date") < F.lit(cut))).checkpoint(eager=True)
-    a = _fmt(history.replay_history(staged.where(F.col("_snapshot_date") >= F.lit(cut)), base))
+    base = history.station_versions(staged.where(F.col("_snapshot_date") < F.lit(cut))).checkpoint(eager=True)
+    a = _fmt(history.station_versions(staged.where(F.col("_snapshot_date") >= F.lit(cut)), base))
     b = _fmt(history.station_versions(staged))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

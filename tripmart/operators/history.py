@@ -8,9 +8,7 @@ snapshot date they come from, so replays are repeatable.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,179 +45,59 @@ def usable_snapshot_dates(staged: DataFrame) -> DataFrame:
 
     A date whose rows repeat a non-null station id is skipped whole; dates
     without a snapshot never appear. Skipped dates are not deletions, so the
-    numbering (``date_idx``) runs over usable dates only. The numbering window
-    has no partition key but runs over one row per date, a calendar-bounded set.
+    numbering (``date_idx``) runs over usable dates only. A date with only null
+    ids is usable: every station is absent from it. The numbering window has no
+    partition key but runs over one row per date, a calendar-bounded set.
     """
-    with_ids = staged.where(F.col("station_id").isNotNull())
-    per_date = with_ids.groupBy("_snapshot_date").agg(
-        (F.count(F.lit(1)) == F.countDistinct("station_id")).alias("_unique")
+    per_date = staged.groupBy("_snapshot_date").agg(
+        (F.count("station_id") == F.countDistinct("station_id")).alias("_unique")
     )
     usable = per_date.where("_unique").select("_snapshot_date")
     return usable.withColumn("date_idx", F.row_number().over(Window.orderBy("_snapshot_date")))
 
 
-def station_versions(staged: DataFrame) -> DataFrame:
-    """Backfill the whole history from every stored snapshot at once.
+def station_versions(staged: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """The history after every snapshot date of ``staged``, in one pass.
 
-    For each station, rows are ordered by the usable-date number; a new
-    version starts on its first appearance, after an absence from a usable
-    date, or when a tracked value differs null-safely from the day before. A
-    version closes at the midnight of the next usable date after its last one
-    (the change or the absence), or stays open when it reaches the newest
-    date. The window is partitioned by station, one row per station per date.
+    Starts from ``base``, a stored history older than every date of ``staged``,
+    or from nothing. For each station, rows are ordered by the usable-date
+    number; a new version starts on its first appearance, after an absence from
+    a usable date, or when a tracked value differs null-safely from the day
+    before. A version closes at the midnight of the next usable date after its
+    last one (the change or the absence), or stays open when it reaches the
+    newest date. An open version of ``base`` takes part as the station's row of
+    day 0. The window is partitioned by station, one row per station per date.
     """
     dates = usable_snapshot_dates(staged)
+    columns = ["station_id", "gbfs_station_id", *TRACKED, "date_idx", "valid_from"]
     rows = (
         staged.where(F.col("station_id").isNotNull())
         .join(dates, "_snapshot_date")
-        .select("station_id", "gbfs_station_id", *TRACKED, "_snapshot_date", "date_idx")
+        .withColumn("valid_from", date_midnight_utc(F.col("_snapshot_date")))
+        .select(*columns)
     )
+    if base is not None:
+        is_open = F.col("valid_to") == FAR_FUTURE()
+        rows = rows.unionByName(base.where(is_open).withColumn("date_idx", F.lit(0)).select(*columns))
     w = Window.partitionBy("station_id").orderBy("date_idx")
-    prev = {c: F.lag(c).over(w) for c in TRACKED}
     prev_idx = F.lag("date_idx").over(w)
-    differs = None
+    starts = prev_idx.isNull() | (prev_idx != F.col("date_idx") - 1)
     for c in TRACKED:
-        d = ~F.col(c).eqNullSafe(prev[c])
-        differs = d if differs is None else differs | d
-    starts = prev_idx.isNull() | (prev_idx != F.col("date_idx") - 1) | differs
-    flagged = rows.withColumn("_start", starts.cast("int"))
-    numbered = flagged.withColumn(
+        starts = starts | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    numbered = rows.withColumn("_start", starts.cast("int")).withColumn(
         "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    first = F.min(F.struct("date_idx", "_snapshot_date", "gbfs_station_id", *TRACKED))
-    versions = numbered.groupBy("station_id", "_version").agg(
-        first.alias("_first"), F.max("date_idx").alias("_last_idx")
-    )
+    first = F.min(F.struct("date_idx", "valid_from", "gbfs_station_id", *TRACKED))
+    versions = numbered.groupBy("station_id", "_version").agg(first.alias("_first"), F.max("date_idx").alias("_last_idx"))
     closing = dates.select(F.col("date_idx").alias("_close_idx"), F.col("_snapshot_date").alias("_close_date"))
-    out = versions.join(closing, F.col("_close_idx") == F.col("_last_idx") + 1, "left")
-    return out.select(
+    out = versions.join(closing, F.col("_close_idx") == F.col("_last_idx") + 1, "left").select(
         "station_id",
-        F.col("_first.gbfs_station_id").alias("gbfs_station_id"),
-        *[F.col(f"_first.{c}").alias(c) for c in TRACKED],
-        date_midnight_utc(F.col("_first._snapshot_date")).alias("valid_from"),
+        "_first.gbfs_station_id",
+        *[f"_first.{c}" for c in TRACKED],
+        "_first.valid_from",
         F.coalesce(date_midnight_utc(F.col("_close_date")), FAR_FUTURE()).alias("valid_to"),
     )
-
-
-REPLAY_SPANS = "station_id string, _open_idx long, _from_date date, _to_date date"
-
-
-def _same(a, b) -> bool:
-    """Null-safe equality of two values coming from Arrow (None or NaN is null)."""
-    a_null = a is None or (isinstance(a, float) and math.isnan(a))
-    b_null = b is None or (isinstance(b, float) and math.isnan(b))
-    if a_null or b_null:
-        return a_null and b_null
-    return a == b
-
-
-def _replay_station(rows: pd.DataFrame) -> pd.DataFrame:
-    """The daily step applied to one station's snapshot rows, date by date.
-
-    ``rows`` holds the station's rows on usable snapshot dates with their
-    ``date_idx`` and the next usable date (``next_date``). Walking them in
-    date order, a version opens on the first appearance; it closes and a new
-    one opens when a tracked value changes; it closes at the next usable date
-    after the station's last appearance when the station is absent there.
-    Returns one span per version: the index of the row that opened it and its
-    bounds as dates (no upper bound while it is open).
-    """
-    rows = rows.sort_values("date_idx")
-    last_idx = rows["last_idx"].iloc[0]
-    spans = []
-    open_row = None
-    prev = None
-    for r in rows.itertuples(index=False):
-        if open_row is None:
-            open_row = r
-        elif r.date_idx != prev.date_idx + 1:
-            spans.append((open_row.date_idx, open_row.snapshot_date, prev.next_date))
-            open_row = r
-        elif not all(_same(getattr(r, c), getattr(prev, c)) for c in TRACKED):
-            spans.append((open_row.date_idx, open_row.snapshot_date, r.snapshot_date))
-            open_row = r
-        prev = r
-    if open_row is not None:
-        to_date = prev.next_date if prev.date_idx < last_idx else None
-        spans.append((open_row.date_idx, open_row.snapshot_date, to_date))
-    station = rows["station_id"].iloc[0]
-    return pd.DataFrame(
-        {
-            "station_id": [station] * len(spans),
-            "_open_idx": [s[0] for s in spans],
-            "_from_date": [s[1] for s in spans],
-            "_to_date": [s[2] for s in spans],
-        }
-    )
-
-
-def replay_history(staged: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """History after applying every snapshot date of ``staged`` in order.
-
-    Starts from ``base`` (a stored history older than every date of
-    ``staged``) or from an empty history. The daily step only ever looks at
-    one station at a time (plus which dates are usable), so the day-by-day
-    replay runs as one distributed job: rows are grouped by station and each
-    group is walked in date order by :func:`_replay_station`. A group holds
-    one row per snapshot date of one station, bounded by the calendar however
-    many stations there are. An open version of ``base`` enters the walk as
-    the station's state before the first date. The walk emits only version
-    bounds; the attribute values are joined back from the row that opened the
-    version, so values never pass through Python. Dates on which a station id
-    repeats fail their step and are skipped, as the daily job does.
-    """
-    dates = usable_snapshot_dates(staged)
-    bounds = dates.select(
-        "_snapshot_date",
-        "date_idx",
-        F.lead("_snapshot_date").over(Window.orderBy("date_idx")).alias("_next_date"),
-        F.max("date_idx").over(Window.partitionBy()).alias("_last_idx"),
-    )
-    rows = (
-        staged.where(F.col("station_id").isNotNull())
-        .join(bounds, "_snapshot_date")
-        .select(
-            "station_id", "gbfs_station_id", *TRACKED, "_snapshot_date", "date_idx", "_next_date", "_last_idx",
-            date_midnight_utc(F.col("_snapshot_date")).alias("_valid_from"),
-        )
-    )
-    closed = None
-    if base is not None:
-        is_open = F.col("valid_to") == FAR_FUTURE()
-        closed = base.where(~is_open).select(*VERSION_COLUMNS)
-        first = bounds.where(F.col("date_idx") == 1).select(
-            F.col("_snapshot_date").alias("_next_date"), "_last_idx", F.lit(1).alias("_k")
-        )
-        # The open versions as the state before the first date (index 0); the
-        # first date and the date count are one row, attached by a broadcast.
-        start = base.where(is_open).withColumn("_k", F.lit(1)).join(F.broadcast(first), "_k").select(
-            "station_id", "gbfs_station_id", *TRACKED,
-            F.lit(None).cast("date").alias("_snapshot_date"),
-            F.lit(0).cast("int").alias("date_idx"),
-            "_next_date", "_last_idx",
-            F.col("valid_from").alias("_valid_from"),
-        )
-        rows = rows.unionByName(start)
-    walk = rows.select(
-        "station_id",
-        *TRACKED,
-        F.col("_snapshot_date").alias("snapshot_date"),
-        "date_idx",
-        F.col("_next_date").alias("next_date"),
-        F.col("_last_idx").alias("last_idx"),
-    )
-    spans = walk.groupBy("station_id").applyInPandas(_replay_station, REPLAY_SPANS)
-    opened = rows.select(
-        "station_id", F.col("date_idx").cast("long").alias("_open_idx"), "gbfs_station_id", *TRACKED, "_valid_from"
-    )
-    out = spans.join(opened, ["station_id", "_open_idx"]).select(
-        "station_id",
-        "gbfs_station_id",
-        *TRACKED,
-        F.col("_valid_from").alias("valid_from"),
-        F.coalesce(date_midnight_utc(F.col("_to_date")), FAR_FUTURE()).alias("valid_to"),
-    )
-    return out if closed is None else closed.unionByName(out)
+    return out if base is None else base.where(~is_open).select(*VERSION_COLUMNS).unionByName(out)
 
 
 def check_unique_snapshot(current: DataFrame) -> None:

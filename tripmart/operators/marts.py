@@ -223,7 +223,7 @@ def dense_station_days(stations: DataFrame, daily: DataFrame, dates: DataFrame)
     size is stations times days.
     """
     span = daily.agg(F.min("date_day").alias("_lo"), F.max("date_day").alias("_hi")).withColumn("_k", F.lit(1))
-    ids = stations.where(F.col("station_id").isNotNull()).select("station_id", F.lit(1).alias("_k"))
+    ids = stations.where(F.col("station_id").isNotNull()).select("station_id", F.lit(1).alias("_k")).distinct()
     grid = ids.join(F.broadcast(span), "_k").select(
         "station_id", F.explode(F.sequence("_lo", "_hi")).alias("date_day")
     )

@@ -18,10 +18,13 @@ from tripmart.datasets import Datasets
 from tripmart.operators import dedup, enrich, history, marts, quality, staging, stations
 from tripmart.plans.warehouse import (
     RefreshResult,
+    assert_same_schema,
+    empty_partitions,
     read_partitions,
     read_stored,
     refresh_incremental,
     replace_partitions,
+    stored_schema,
     write_table,
 )
 from tripmart.schemas import (
@@ -72,27 +75,33 @@ def load_trip_month(
     Returns the number of rows written.
     """
     configure(spark)
-    bad = trip_source.bad_lines(text_rows).limit(5).collect()
-    if bad:
-        sample = "; ".join(f"{r.member_path}:{r.line_no} {r.column_name}={r.raw_value!r}" for r in bad)
-        raise trip_source.TripLoadError(f"month {month} not loaded, malformed values: {sample}")
+    trip_source.require_loadable(text_rows, month)
     rows = trip_source.typed_trip_rows(text_rows, month, loaded_at)
-    replace_partitions(rows, wh.path("raw_trips"), "_batch_month")
+    assert_same_schema(rows.schema, stored_schema(spark, wh.path("raw_trips")), "raw_trips")
     start = trip_source.month_start(month)
+    if rows.isEmpty():
+        empty_partitions(spark, wh.path("raw_trips"), "_batch_month", [start], RAW_TRIPS)
+    else:
+        replace_partitions(rows, wh.path("raw_trips"), "_batch_month")
     return read_partitions(spark, wh.path("raw_trips"), "_batch_month", [start], RAW_TRIPS).count()
 
 
 def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> int:
     """Flatten feed documents and replace the partitions of their fetch dates.
 
-    When several documents share a date the latest fetch wins. Returns rows written.
+    When several documents share a date the latest fetch wins, also one that
+    lists no station. Returns rows written.
     """
     configure(spark)
     rows = station_source.flatten_feed(feed)
-    dates = [r[0] for r in rows.select("_snapshot_date").distinct().collect()]
+    dates = [r[0] for r in feed.select(F.to_date("fetched_at")).where("fetched_at IS NOT NULL").distinct().collect()]
     if not dates:
         return 0
-    replace_partitions(rows, wh.path("raw_stations"), "_snapshot_date")
+    assert_same_schema(rows.schema, stored_schema(spark, wh.path("raw_stations")), "raw_stations")
+    filled = {r[0] for r in rows.select("_snapshot_date").distinct().collect()}
+    if filled:
+        replace_partitions(rows, wh.path("raw_stations"), "_snapshot_date")
+    empty_partitions(spark, wh.path("raw_stations"), "_snapshot_date", [d for d in dates if d not in filled], RAW_STATIONS)
     return read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", dates, RAW_STATIONS).count()
 
 
@@ -118,6 +127,7 @@ def _store_known_ids(spark: SparkSession, wh: Warehouse, result: RefreshResult)
             spark, wh.path("trips_deduplicated"), "_batch_month", result.partitions_written, STG_TRIPS
         )
         replace_partitions(dedup.batch_station_ids(rows), path, "_batch_month")
+    empty_partitions(spark, path, "_batch_month", result.emptied_partitions, KNOWN_IDS_BY_BATCH)
 
 
 def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh: bool = False) -> RefreshResult:
@@ -181,9 +191,11 @@ def refresh_fct_trips(spark: SparkSession, wh: Warehouse, full_refresh: bool = F
 #
 # Every history state is stored whole in its own folder ``station_history/as_of=<date>``,
 # so earlier states stay readable and a replay of a date rewrites only its own folder.
-# A small index table lists the dates written, which is how the newest state is found.
+# A small index table lists each write: the date of the state, the first date that was
+# replayed for it, and the number of writes before it. A state is current only while no
+# later write has replayed its date or an earlier one.
 
-HISTORY_INDEX = struct("as_of date")
+HISTORY_INDEX = struct("as_of date, replayed_from date, number long")
 
 
 def history_folder(wh: Warehouse, as_of: dt.date) -> str:
@@ -191,9 +203,12 @@ def history_folder(wh: Warehouse, as_of: dt.date) -> str:
 
 
 def history_dates(spark: SparkSession, wh: Warehouse) -> list[dt.date]:
-    """Dates with a stored history state (one row per state: a calendar-bounded list)."""
+    """Dates whose stored history state is current (the index has one row per write, a calendar-bounded list)."""
     index = wh.read(spark, "station_history_index", HISTORY_INDEX)
-    return [] if index is None else sorted({r[0] for r in index.collect()})
+    valid: set[dt.date] = set()
+    for r in sorted(index.collect(), key=lambda r: r.number) if index is not None else []:
+        valid = {d for d in valid if d < r.replayed_from} | {r.as_of}
+    return sorted(valid)
 
 
 def read_history(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> DataFrame:
@@ -206,11 +221,17 @@ def current_history(spark: SparkSession, wh: Warehouse, before: dt.date | None =
     return read_history(spark, wh, dates[-1]) if dates else None
 
 
-def store_history(spark: SparkSession, history_df: DataFrame, wh: Warehouse, as_of: dt.date) -> DataFrame:
-    """Write a history state to its own folder, then record its date in the index."""
+def store_history(
+    spark: SparkSession, history_df: DataFrame, wh: Warehouse, as_of: dt.date, replayed_from: dt.date
+) -> DataFrame:
+    """Write a history state to its own folder, then record it in the index.
+
+    States of ``replayed_from`` and later dates that were stored before are no longer current.
+    """
     history_df.select(*STATION_VERSIONS.fieldNames()).write.mode("overwrite").parquet(history_folder(wh, as_of))
-    # A repeated date is harmless here: readers take the set of dates.
-    spark.createDataFrame([(as_of,)], HISTORY_INDEX).write.mode("append").parquet(wh.path("station_history_index"))
+    index = wh.read(spark, "station_history_index", HISTORY_INDEX)
+    entry = (as_of, replayed_from, 0 if index is None else index.count())
+    spark.createDataFrame([entry], HISTORY_INDEX).write.mode("append").parquet(wh.path("station_history_index"))
     return read_history(spark, wh, as_of)
 
 
@@ -234,7 +255,7 @@ def advance_station_history(
         base = current_history(spark, wh, before=snapshot_date)
     if base is None:
         base = spark.createDataFrame([], STATION_VERSIONS)
-    return store_history(spark, history.advance_history(base, staged, snapshot_date), wh, snapshot_date)
+    return store_history(spark, history.advance_history(base, staged, snapshot_date), wh, snapshot_date, snapshot_date)
 
 
 def replay_station_history(
@@ -248,8 +269,8 @@ def replay_station_history(
     Starts from the stored state of ``base_as_of`` (or empty). Dates whose
     snapshot repeats a station id are found in one pass and skipped (their
     step would fail and leave the history unchanged). All dates are replayed
-    in one job, per station (:func:`history.replay_history`), rather than one
-    job per date. Returns the stored final state and the skipped dates.
+    in one job (:func:`history.station_versions`), rather than one job per
+    date. Returns the stored final state and the skipped dates.
     """
     configure(spark)
     days = sorted(days)
@@ -260,19 +281,25 @@ def replay_station_history(
     staged = staging.stage_stations(raw)
     usable = [r[0] for r in history.usable_snapshot_dates(staged).select("_snapshot_date").collect()]
     skipped = [d for d in days if d not in set(usable)]
-    if not usable:
-        return state, skipped
-    base = None if base_as_of is None else state
-    replayed = history.replay_history(staged, base)
-    return store_history(spark, replayed, wh, max(usable)), skipped
+    replayed = history.station_versions(staged, state) if usable else state
+    # The last date gets the state even if it was skipped, so that no older state of these dates stays current.
+    return store_history(spark, replayed, wh, days[-1], days[0]), skipped
+
+
+def replay_station_history_from(spark: SparkSession, wh: Warehouse, first_day: dt.date):
+    """Replay every stored snapshot from ``first_day`` on, starting from the newest state before it."""
+    stored = wh.read(spark, "raw_stations", RAW_STATIONS).where(F.col("_snapshot_date") >= F.lit(first_day))
+    days = sorted(r[0] for r in stored.select("_snapshot_date").distinct().collect())
+    earlier = [d for d in history_dates(spark, wh) if d < first_day]
+    return replay_station_history(spark, wh, days, earlier[-1] if earlier else None)
 
 
 def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Build the whole history from every stored snapshot at once and store it."""
     configure(spark)
     staged = staging.stage_stations(wh.read(spark, "raw_stations", RAW_STATIONS))
-    newest = staged.agg(F.max("_snapshot_date")).first()[0]
-    return store_history(spark, history.station_versions(staged), wh, newest)
+    oldest, newest = staged.agg(F.min("_snapshot_date"), F.max("_snapshot_date")).first()
+    return store_history(spark, history.station_versions(staged), wh, newest, oldest)
 
 
 # Rebuilds
@@ -328,13 +355,26 @@ def run_trip_checks(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
         "trips.truncated_ids": quality.check_truncated_ids(dedup_rows),
         "rpt_trips_hourly.reconcile": quality.reconcile_trips_hourly(wh.read(spark, "rpt_trips_hourly"), fct),
     }
-    found = {name: len(df.limit(20).collect()) for name, df in checks.items()}
+    found = {name: df.count() for name, df in checks.items()}
     failed = {k: v for k, v in found.items() if v}
     if failed:
         raise CheckFailed(f"trip checks failed: {failed}")
     return found
 
 
+def run_station_checks(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Data checks on the rebuilt station tables; raises :class:`CheckFailed` on violations."""
+    current = tables["dim_stations"]
+    checks = {
+        "dim_stations.unique_station_id": current.where("station_id IS NOT NULL").groupBy("station_id").count().where("count > 1"),
+        "dim_stations_history.ranges": quality.check_history_ranges(tables["dim_stations_history"]),
+    }
+    found = {name: df.count() for name, df in checks.items()}
+    if any(found.values()):
+        raise CheckFailed(f"station checks failed: { {k: v for k, v in found.items() if v} }")
+    return found
+
+
 def rebuild_all(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> DataFrame:
     """Rebuild every dataset from the raw tables alone, incremental ones included.
 
@@ -412,18 +452,17 @@ def run_station_day(
 ) -> dict[str, DataFrame]:
     """The scheduled station job for the documents of one fetch date.
 
-    Loads the day's feed (latest fetch wins), advances the history with that
-    date, rebuilds the station dimensions and the station-day report, and
-    runs the station checks.
+    Loads the day's feed (latest fetch wins), replays the history from that
+    date on, rebuilds the station dimensions and the station-day report, and
+    runs the station checks. A snapshot that repeats a station id is stored but
+    leaves the history as it was.
     """
     configure(spark)
     load_station_snapshot(spark, feed, wh)
     day = feed.agg(F.max(F.to_date("fetched_at"))).first()[0]
-    advance_station_history(spark, wh, day)
+    replay_station_history_from(spark, wh, day)
     out = rebuild_station_marts(spark, wh, today)
-    problems = quality.check_history_ranges(out["dim_stations_history"]).limit(20).collect()
-    if problems:
-        raise CheckFailed(f"station history ranges overlap: {problems[:3]}")
+    run_station_checks(out)
     return out
 
 

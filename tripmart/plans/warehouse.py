@@ -20,6 +20,10 @@ from pyspark.errors import AnalysisException
 from tripmart.operators.quality import schema_differences
 
 
+# Conditions of a read that mean that nothing was written yet.
+MISSING_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class SchemaChangedError(ValueError):
     """New rows do not have the stored table's columns; the incremental write is refused."""
 
@@ -30,6 +34,7 @@ def write_table(
     partition_by: str | None = None,
     cluster_by: list[str] | None = None,
     mode: str = "overwrite",
+    **options: str,
 ) -> None:
     """Write ``df`` as Parquet, partitioned and clustered.
 
@@ -45,7 +50,7 @@ def write_table(
         writer_df = writer_df.hint("rebalance", partition_by)
     if sort_cols:
         writer_df = writer_df.sortWithinPartitions(*sort_cols)
-    writer = writer_df.write.mode(mode)
+    writer = writer_df.write.mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -55,13 +60,14 @@ def replace_partitions(
     df: DataFrame, path: str, partition_by: str, cluster_by: list[str] | None = None
 ) -> None:
     """Replace exactly the partitions present in ``df``; all others stay untouched."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_table(df, path, partition_by, cluster_by, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_table(df, path, partition_by, cluster_by, mode="overwrite", partitionOverwriteMode="dynamic")
+
+
+def empty_partitions(spark: SparkSession, path: str, partition_by: str, values: list, schema: T.StructType) -> None:
+    """Replace stored partitions by empty ones, for batches that no longer have any row."""
+    columns = T.StructType([f for f in schema.fields if f.name != partition_by])
+    for value in values:
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -71,8 +77,10 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
             return spark.read.parquet(path)
         # The partition column is read last; restore the declared order.
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in MISSING_TABLE:
+            return None
+        raise
 
 
 def read_partitions(
@@ -124,7 +132,7 @@ class RefreshResult:
     watermark: dt.date | None
     rows_written: int
     partitions_written: list = field(default_factory=list)
-    stale_partitions: list = field(default_factory=list)
+    emptied_partitions: list = field(default_factory=list)
 
 
 def partitions_of(df: DataFrame, column: str) -> list:
@@ -148,8 +156,8 @@ def refresh_incremental(
     ``build_full()`` returns the whole table; ``build_since(w, stored)``
     returns the rows of batches ``>= w``. The recomputed rows are checkpointed
     before writing, because they may be derived from the very table they
-    replace. Partitions at or after the watermark that receive no new rows
-    are reported as stale rather than silently kept as current.
+    replace. Stored partitions at or after the watermark that receive no new
+    rows are emptied: all their rows have moved to another batch or are gone.
     """
     stored = None if full_refresh else read_stored(spark, path, schema)
     w = watermark(stored, partition_by)
@@ -165,11 +173,6 @@ def refresh_incremental(
     new_parts = partitions_of(new, partition_by)
     old_parts = [p for p in partitions_of(stored, partition_by) if p >= w]
     replace_partitions(new, path, partition_by, cluster_by)
-    return RefreshResult(
-        name,
-        False,
-        w,
-        new.count(),
-        new_parts,
-        [p for p in old_parts if p not in new_parts],
-    )
+    emptied = [p for p in old_parts if p not in new_parts]
+    empty_partitions(spark, path, partition_by, emptied, schema)
+    return RefreshResult(name, False, w, new.count(), new_parts, emptied)

@@ -17,7 +17,7 @@ from tripmart.operators import audits, history, marts, quality
 from tripmart.session import configure
 from tripmart.sources import stations as station_source
 from tripmart.sources import trips as trip_source
-from tripmart.sources.tables import read_station_feed, read_trip_rows, read_trip_text_rows
+from tripmart.sources.tables import read_station_feed, read_trip_rows, read_trip_text_rows, table_path
 
 # Moment the freshness report is measured at unless another is given.
 FRESHNESS_NOW = dt.datetime(2026, 6, 10, tzinfo=dt.timezone.utc)
@@ -301,21 +301,10 @@ def trip_archive_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_source.bad_lines(read_trip_text_rows(spark, data_dir))
 
 
-def load_trip_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the landed month; raises when any line would fail its cast."""
-    configure(spark)
-    text = read_trip_text_rows(spark, data_dir)
-    bad = trip_source.bad_lines(text).limit(5).collect()
-    if bad:
-        sample = "; ".join(f"{r.member_path}:{r.line_no} {r.column_name}={r.raw_value!r}" for r in bad)
-        raise trip_source.TripLoadError(f"month {LANDED_MONTH} not loaded, malformed values: {sample}")
-    return trip_source.typed_trip_rows(text, LANDED_MONTH, LANDED_LOAD_TIME)
-
-
 def check_schema_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column differences between the stored raw trips and a typed load of the landed month."""
+    """Column differences between the raw trips as their files store them and a typed load of the landed month."""
     configure(spark)
-    stored = read_trip_rows(spark, data_dir).schema
+    stored = spark.read.parquet(table_path(data_dir, "trip_rows")).schema
     new = trip_source.typed_trip_rows(read_trip_text_rows(spark, data_dir), LANDED_MONTH, LANDED_LOAD_TIME).schema
     return quality.check_schema_unchanged(spark, stored, new)
 

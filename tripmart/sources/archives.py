@@ -82,8 +82,8 @@ def _archive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                         yield pa.RecordBatch.from_pydict(cols)
 
 
-def read_trip_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Text rows of every CSV inside the zip archives under ``path``.
+def read_trip_archives(spark: SparkSession, path: str | list[str], glob: str = "*.zip") -> DataFrame:
+    """Text rows of every CSV inside the zip archives under ``path``, a folder or a list of files.
 
     Columns follow the parsed-lines layout: ``member_path``, ``archive_name``,
     ``line_no`` and the 13 trip fields as text, matched to the header by name
