@@ -195,7 +195,7 @@ def refresh_fct_trips(spark: SparkSession, wh: Warehouse, full_refresh: bool = F
 # replayed for it, and the number of writes before it. A state is current only while no
 # later write has replayed its date or an earlier one.
 
-HISTORY_INDEX = struct("as_of date, replayed_from date, number long")
+HISTORY_INDEX = struct("as_of date, replayed_from date, number bigint")
 
 
 def history_folder(wh: Warehouse, as_of: dt.date) -> str:
@@ -287,11 +287,15 @@ def replay_station_history(
 
 
 def replay_station_history_from(spark: SparkSession, wh: Warehouse, first_day: dt.date):
-    """Replay every stored snapshot from ``first_day`` on, starting from the newest state before it."""
-    stored = wh.read(spark, "raw_stations", RAW_STATIONS).where(F.col("_snapshot_date") >= F.lit(first_day))
-    days = sorted(r[0] for r in stored.select("_snapshot_date").distinct().collect())
-    earlier = [d for d in history_dates(spark, wh) if d < first_day]
-    return replay_station_history(spark, wh, days, earlier[-1] if earlier else None)
+    """Bring the history up to date after ``first_day`` was loaded again.
+
+    Starts from the newest current state before that day and replays every
+    stored snapshot after it, all of them when there is no such state.
+    """
+    days = wh.read(spark, "raw_stations", RAW_STATIONS).select("_snapshot_date").distinct()
+    base = max((d for d in history_dates(spark, wh) if d < first_day), default=None)
+    later = days if base is None else days.where(F.col("_snapshot_date") > F.lit(base))
+    return replay_station_history(spark, wh, [r[0] for r in later.collect()], base)
 
 
 def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:

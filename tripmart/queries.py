@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.datasets import Datasets
-from tripmart.operators import audits, history, marts, quality
+from tripmart.operators import audits, flows, history, marts, quality
 from tripmart.session import configure
 from tripmart.sources import stations as station_source
 from tripmart.sources import trips as trip_source
@@ -149,6 +149,22 @@ def station_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.station_monthly_flow(_ds(spark, data_dir).fct_station_daily)
 
 
+def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.station_hourly_flow(_ds(spark, data_dir).fct_trips)
+
+
+def rebalancing_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.rebalancing_by_weekday(_ds(spark, data_dir).fct_station_daily)
+
+
+def station_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.station_pair_flows(_ds(spark, data_dir).fct_trips)
+
+
+def bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.bikes_in_use(_ds(spark, data_dir).fct_trips)
+
+
 def trips_with_station_version(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _ds(spark, data_dir)
     return history.trips_with_station_version(d.fct_trips, d.dim_stations_history)
