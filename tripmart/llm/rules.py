@@ -90,7 +90,7 @@ RULES = (
     Rule("too_few_words", lambda m: m.n_words < MIN_WORDS),
     Rule("repeated_passages", lambda m: 100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words),
     Rule("symbols_for_words", lambda m: 10 * m.n_symbols > 3 * m.n_words),
-    Rule("repeated_lines", lambda m: 10 * m.n_dup_lines > 3 * len(m.lines)),
+    Rule("repeated_lines", lambda m: 2 * m.n_dup_lines > len(m.lines)),
     Rule("odd_word_length", lambda m: m.n_words > 0 and not 2 * m.n_words <= m.word_chars <= 20 * m.n_words),
     Rule("mostly_capitals", lambda m: 2 * m.n_capital_letters > m.word_chars),
 )
