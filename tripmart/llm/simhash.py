@@ -176,7 +176,7 @@ def _bands(radius: int) -> list[np.ndarray]:
 def _band_keys(values: np.ndarray, radius: int) -> Iterator[np.ndarray]:
     """For each choice of bands, a number that fingerprints which agree on these bands share."""
     for number, bands in enumerate(combinations(_bands(radius), KEY_BANDS)):
-        key = (values & np.bitwise_or.reduce(np.array(bands))) + np.uint64(number + 1) * np.uint64(0x9E3779B97F4A7C15)
+        key = (values & np.bitwise_or.reduce(np.array(bands))) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
         key = (key ^ (key >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         yield key ^ (key >> np.uint64(29))
 
