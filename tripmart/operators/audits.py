@@ -235,3 +235,25 @@ def station_id_repairs(staged: DataFrame, known: DataFrame) -> DataFrame:
         F.count_if(F.col("_is_start")).alias("start_cnt"), F.count_if(~F.col("_is_start")).alias("end_cnt")
     )
     return counts.join(id_repairs(known), "raw_id", "left").select("raw_id", "repaired_id", "start_cnt", "end_cnt")
+
+
+def fact_differences(incremental: DataFrame, full: DataFrame) -> DataFrame:
+    """Rides whose rows in an incrementally kept trip fact are not exactly their one row in a full build.
+
+    ``difference`` is ``missing``, ``repeated`` or ``changed``; all columns are
+    compared, null equal to null. The aggregate after the join carries only
+    counts and flags, never whole rows.
+    """
+    columns = [F.col(c) for c in full.columns]
+    kept = incremental.select("ride_id", F.struct(*columns).alias("kept"))
+    built = full.select("ride_id", F.struct(*columns).alias("built"))
+    rides = built.join(kept, "ride_id", "left").groupBy("ride_id").agg(
+        F.count("kept").alias("incremental_cnt"),
+        F.bool_and(F.col("kept").eqNullSafe(F.col("built"))).alias("same"),
+        F.max("built._batch_month").alias("full_batch_month"),
+    )
+    count = F.col("incremental_cnt")
+    difference = F.when(count == 0, "missing").when(count > 1, "repeated").otherwise("changed")
+    return rides.where((count != 1) | ~F.col("same")).select(
+        "ride_id", difference.alias("difference"), "incremental_cnt", "full_batch_month"
+    )

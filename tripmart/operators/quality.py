@@ -102,8 +102,9 @@ def check_range(df: DataFrame, column: str, lo=None, hi=None) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Distinct non-null child keys with no parent row, with the child row count."""
     keys = parent.select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-    orphans = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_key"), "left_anti")
-    return orphans.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    # Counted first: the join then sees one row per key, however many rows a key has.
+    counts = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(keys, F.col(column) == F.col("_key"), "left_anti")
 
 
 def check_exclusive_ranges(df: DataFrame, lo: str, hi: str, by: str) -> DataFrame:
@@ -241,38 +242,51 @@ def check_trip_accepted_values(staged: DataFrame) -> DataFrame:
     return check_accepted_values(staged, {"rideable_type": BIKE_TYPES, "rider_type": RIDER_TYPES})
 
 
-def check_negative_values(staged_stations: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Capacity below zero in snapshots and duration below zero in trips."""
-    cap = check_range(staged_stations, "capacity", lo=0).select(
+def negative_capacities(staged_stations: DataFrame) -> DataFrame:
+    return check_range(staged_stations, "capacity", lo=0).select(
         F.lit("capacity").alias("check_name"),
         F.concat(F.col("station_id"), F.lit("@"), F.date_format("_snapshot_date", "yyyy-MM-dd")).alias("row_ref"),
         F.col("capacity").cast("double").alias("value"),
     )
-    dur = check_range(enriched, "duration_minutes", lo=0).select(
+
+
+def negative_durations(enriched: DataFrame) -> DataFrame:
+    return check_range(enriched, "duration_minutes", lo=0).select(
         F.lit("duration_minutes").alias("check_name"),
         F.col("ride_id").alias("row_ref"),
         F.col("duration_minutes").alias("value"),
     )
-    return cap.unionByName(dur)
+
+
+def check_negative_values(staged_stations: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Capacity below zero in snapshots and duration below zero in trips."""
+    return negative_capacities(staged_stations).unionByName(negative_durations(enriched))
+
+
+def _orphans(name: str, child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Keys of ``child`` without a parent row; ``parents`` maps a column to its parent table and field."""
+    parts = []
+    for column, (parent, field) in parents.items():
+        key = F.col(column).cast("string").alias("key_value")
+        found = check_relationship(child, column, parent, field)
+        parts.append(found.select(F.lit(f"{name}.{column}").alias("check_name"), key, "n_rows"))
+    return _union_all(parts)
+
+
+def trip_orphans(fct: DataFrame, stations: DataFrame, dates: DataFrame) -> DataFrame:
+    station, date = (stations, "station_id"), (dates, "date_day")
+    return _orphans("fct_trips", fct, {"start_station_id": station, "end_station_id": station, "started_date_local": date})
+
+
+def station_day_orphans(daily: DataFrame, stations: DataFrame, dates: DataFrame) -> DataFrame:
+    return _orphans("fct_station_daily", daily, {"station_id": (stations, "station_id"), "date_day": (dates, "date_day")})
 
 
 def check_station_relationships(
     fct: DataFrame, daily: DataFrame, stations: DataFrame, dates: DataFrame
 ) -> DataFrame:
     """Fact keys with no station or calendar row, per check."""
-    checks = [
-        ("fct_trips.start_station_id", fct, "start_station_id", stations, "station_id"),
-        ("fct_trips.end_station_id", fct, "end_station_id", stations, "station_id"),
-        ("fct_station_daily.station_id", daily, "station_id", stations, "station_id"),
-        ("fct_station_daily.date_day", daily, "date_day", dates, "date_day"),
-        ("fct_trips.started_date_local", fct, "started_date_local", dates, "date_day"),
-    ]
-    parts = []
-    for name, child, col, parent, field in checks:
-        orphans = check_relationship(child, col, parent, field)
-        key = F.col(col).cast("string")
-        parts.append(orphans.select(F.lit(name).alias("check_name"), key.alias("key_value"), "n_rows"))
-    return _union_all(parts)
+    return trip_orphans(fct, stations, dates).unionByName(station_day_orphans(daily, stations, dates))
 
 
 def check_history_ranges(history: DataFrame) -> DataFrame:
@@ -284,8 +298,12 @@ def check_history_ranges(history: DataFrame) -> DataFrame:
 def check_fact_null_proportion(fct: DataFrame, limits: dict[str, float] | None = None) -> DataFrame:
     """Per-batch null shares of the fact's station ids and distance above their limits."""
     limits = limits or NULL_PROPORTION_LIMITS
-    parts = [check_null_proportion(fct, c, lim, "_batch_month") for c, lim in limits.items()]
-    return _union_all(parts)
+    columns = list(limits)
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+    counts = fct.groupBy(F.col("_batch_month").cast("string").alias("group_value")).agg(F.count(F.lit(1)).alias("total_cnt"), *nulls)
+    shares = unpivot_counts(counts, columns, "column_name", "null_cnt").withColumn("null_proportion", F.col("null_cnt") / F.col("total_cnt"))
+    above = reduce(lambda a, b: a | b, [(F.col("column_name") == c) & (F.col("null_proportion") > F.lit(m)) for c, m in limits.items()])
+    return shares.where(above).select("column_name", "group_value", "total_cnt", "null_cnt", "null_proportion")
 
 
 def check_truncated_ids(dedup: DataFrame) -> DataFrame:
@@ -337,9 +355,10 @@ GRAINS = {
 
 
 def check_unique_grain(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated grain combinations of the published tables, printed as text."""
+    """Repeated grain combinations of the given published tables, printed as text."""
     parts = []
-    for name, cols in GRAINS.items():
+    for name in [n for n in GRAINS if n in tables]:
+        cols = GRAINS[name]
         dup = check_unique_combination(tables[name], cols)
         parts.append(dup.select(F.lit(name).alias("table_name"), _grain_text(dup, cols).alias("grain_value"), "n_rows"))
     return _union_all(parts)

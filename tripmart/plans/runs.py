@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.datasets import Datasets
 from tripmart.operators import dedup, enrich, history, marts, quality, staging, stations
+from tripmart.plans.checks import CheckReport
 from tripmart.plans.warehouse import (
     RefreshResult,
     assert_same_schema,
@@ -46,10 +47,6 @@ STATIONS_FROM_TRIPS = struct(
 )
 
 
-class CheckFailed(RuntimeError):
-    """A data check returned violations; the run stops."""
-
-
 @dataclass
 class Warehouse:
     """Locations of the stored tables under one root folder."""
@@ -309,74 +306,76 @@ def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
 # Rebuilds
 
 
-def _publish(spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, **kw) -> DataFrame:
+def stored_datasets(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> Datasets:
+    """The datasets as stored, where a table exists; the others derive from them."""
+    datasets = datasets_of(spark, wh, today)
+    stored = {name: wh.read(spark, name) for name in [*PUBLISHED, "stations_from_trips"]}
+    stored["trips_deduplicated"] = wh.read(spark, "trips_deduplicated", STG_TRIPS)
+    for name, df in stored.items():
+        if df is not None:
+            setattr(datasets, name, df)
+    return datasets
+
+
+def _publish(
+    spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, today: dt.date | None = None, checks: CheckReport | None = None
+) -> DataFrame:
+    """Store a dataset under its contract, then run its checks."""
     checked = quality.require_contract(spark, name, df) if name in PUBLISHED else df
-    write_table(checked, wh.path(name), **kw)
+    write_table(checked, wh.path(name))
+    if checks:
+        checks.run(stored_datasets(spark, wh, today), name)
     return wh.read(spark, name)
 
 
-def rebuild_station_marts(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> dict[str, DataFrame]:
-    """Rebuild station dimensions and the station-day report from stored tables."""
-    raw = wh.read(spark, "raw_stations", RAW_STATIONS)
-    current = stations.stations_current(staging.stage_stations(raw))
-    from_trips = wh.read(spark, "stations_from_trips", STATIONS_FROM_TRIPS)
-    versions = current_history(spark, wh)
-    out = {
-        "dim_stations": _publish(spark, wh, "dim_stations", stations.dim_stations(current, from_trips)),
-        "dim_stations_history": _publish(
-            spark, wh, "dim_stations_history", history.dim_stations_history(versions, from_trips)
-        ),
+def rebuild_stations_from_trips(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> dict[str, DataFrame]:
+    """Rebuild the stations seen in trips, and the calendar."""
+    rows = wh.read(spark, "trips_deduplicated", STG_TRIPS)
+    return {
+        "stations_from_trips": _publish(spark, wh, "stations_from_trips", stations.stations_from_trips(rows)),
+        "dim_date": _publish(spark, wh, "dim_date", marts.dim_date(spark, today=today)),
     }
-    dates = wh.read(spark, "dim_date") or _publish(spark, wh, "dim_date", marts.dim_date(spark, today=today))
-    daily = wh.read(spark, "fct_station_daily")
-    out["rpt_station_daily"] = _publish(
-        spark, wh, "rpt_station_daily", marts.rpt_station_daily(daily, out["dim_stations"], dates)
-    )
-    return out
 
 
-def rebuild_trip_marts(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> dict[str, DataFrame]:
-    """Rebuild every table derived from the stored trip tables (not the incremental ones)."""
-    dedup_rows = wh.read(spark, "trips_deduplicated", STG_TRIPS)
-    fct = wh.read(spark, "fct_trips", FCT_TRIPS)
-    out = {
-        "stations_from_trips": _publish(spark, wh, "stations_from_trips", stations.stations_from_trips(dedup_rows)),
-        "dim_date": _publish(spark, wh, "dim_date", marts.dim_date(spark, today=today)),
-        "fct_station_daily": _publish(spark, wh, "fct_station_daily", marts.fct_station_daily(fct)),
+def rebuild_station_dimensions(
+    spark: SparkSession, wh: Warehouse, today: dt.date | None = None, checks: CheckReport | None = None
+) -> dict[str, DataFrame]:
+    """Rebuild the station dimension and the published station history from stored tables."""
+    current = stations.stations_current(staging.stage_stations(wh.read(spark, "raw_stations", RAW_STATIONS)))
+    from_trips = wh.read(spark, "stations_from_trips", STATIONS_FROM_TRIPS)
+    built = {
+        "dim_stations": stations.dim_stations(current, from_trips),
+        "dim_stations_history": history.dim_stations_history(current_history(spark, wh), from_trips),
     }
-    out["rpt_trips_hourly"] = _publish(spark, wh, "rpt_trips_hourly", marts.rpt_trips_hourly(fct, out["dim_date"]))
-    return out
+    return {name: _publish(spark, wh, name, df, today, checks) for name, df in built.items()}
 
 
-def run_trip_checks(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
-    """Data checks on the stored trip tables; raises :class:`CheckFailed` on violations."""
-    dedup_rows = wh.read(spark, "trips_deduplicated", STG_TRIPS)
+def rebuild_trip_marts(
+    spark: SparkSession, wh: Warehouse, today: dt.date | None = None, checks: CheckReport | None = None
+) -> dict[str, DataFrame]:
+    """Rebuild the station-day fact and the hourly report from the stored trip fact."""
     fct = wh.read(spark, "fct_trips", FCT_TRIPS)
-    checks = {
-        "trips_deduplicated.unique_ride_id": quality.check_unique_ride_id(dedup_rows),
-        "fct_trips.unique_ride_id": quality.check_unique_ride_id(fct),
-        "fct_trips.null_proportion": quality.check_fact_null_proportion(fct),
-        "trips.truncated_ids": quality.check_truncated_ids(dedup_rows),
-        "rpt_trips_hourly.reconcile": quality.reconcile_trips_hourly(wh.read(spark, "rpt_trips_hourly"), fct),
-    }
-    found = {name: df.count() for name, df in checks.items()}
-    failed = {k: v for k, v in found.items() if v}
-    if failed:
-        raise CheckFailed(f"trip checks failed: {failed}")
-    return found
-
-
-def run_station_checks(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Data checks on the rebuilt station tables; raises :class:`CheckFailed` on violations."""
-    current = tables["dim_stations"]
-    checks = {
-        "dim_stations.unique_station_id": current.where("station_id IS NOT NULL").groupBy("station_id").count().where("count > 1"),
-        "dim_stations_history.ranges": quality.check_history_ranges(tables["dim_stations_history"]),
+    hourly = marts.rpt_trips_hourly(fct, wh.read(spark, "dim_date"))
+    return {
+        "fct_station_daily": _publish(spark, wh, "fct_station_daily", marts.fct_station_daily(fct), today, checks),
+        "rpt_trips_hourly": _publish(spark, wh, "rpt_trips_hourly", hourly, today, checks),
     }
-    found = {name: df.count() for name, df in checks.items()}
-    if any(found.values()):
-        raise CheckFailed(f"station checks failed: { {k: v for k, v in found.items() if v} }")
-    return found
+
+
+def rebuild_station_report(
+    spark: SparkSession, wh: Warehouse, today: dt.date | None = None, checks: CheckReport | None = None
+) -> DataFrame:
+    """Rebuild the station-day report from the stored facts and dimensions."""
+    tables = [wh.read(spark, name) for name in ("fct_station_daily", "dim_stations", "dim_date")]
+    return _publish(spark, wh, "rpt_station_daily", marts.rpt_station_daily(*tables), today, checks)
+
+
+def rebuild_station_marts(
+    spark: SparkSession, wh: Warehouse, today: dt.date | None = None, checks: CheckReport | None = None
+) -> dict[str, DataFrame]:
+    """Rebuild the station dimensions and the station-day report after new snapshots."""
+    out = rebuild_station_dimensions(spark, wh, today, checks)
+    return out | {"rpt_station_daily": rebuild_station_report(spark, wh, today, checks)}
 
 
 def rebuild_all(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> DataFrame:
@@ -388,7 +387,7 @@ def rebuild_all(spark: SparkSession, wh: Warehouse, today: dt.date | None = None
     configure(spark)
     refresh_trips_deduplicated(spark, wh, full_refresh=True)
     refresh_fct_trips(spark, wh, full_refresh=True)
-    trip_marts = rebuild_trip_marts(spark, wh, today)
+    trip_marts = rebuild_stations_from_trips(spark, wh, today) | rebuild_trip_marts(spark, wh, today)
     backfill_station_history(spark, wh)
     station_marts = rebuild_station_marts(spark, wh, today)
     raw = wh.read(spark, "raw_stations", RAW_STATIONS)
@@ -418,6 +417,8 @@ class TripRunResult:
     message: str = ""
     refreshes: list = field(default_factory=list)
     fct_trips: DataFrame | None = None
+    rows_loaded: int = 0
+    violations: dict = field(default_factory=dict)  # (dataset, check) to count
 
 
 def run_trip_month(
@@ -427,9 +428,14 @@ def run_trip_month(
     loaded_at: dt.datetime,
     today: dt.date | None = None,
     first_month: str = "202509",
+    stop_on_violations: bool = True,
 ) -> TripRunResult:
     """The scheduled trip job: next month, load it if landed, refresh and rebuild, check.
 
+    The checks of each dataset run right after it. Violations in derived tables
+    stop the run unless ``stop_on_violations`` is false; those in delivered rows
+    are only reported.
+
     ``landed`` maps ``yyyyMM`` to the parsed lines of that month's archive. A
     month that has not landed is skipped quietly; a month that fails to load
     is reported and nothing of it is written.
@@ -440,15 +446,44 @@ def run_trip_month(
     if month not in landed:
         return TripRunResult(month, "not_landed", fct_trips=wh.read(spark, "fct_trips", FCT_TRIPS))
     try:
-        load_trip_month(spark, landed[month], wh, month, loaded_at)
+        loaded = load_trip_month(spark, landed[month], wh, month, loaded_at)
     except trip_source.TripLoadError as err:
         return TripRunResult(month, "failed", str(err), fct_trips=wh.read(spark, "fct_trips", FCT_TRIPS))
-    refreshes = [refresh_trips_deduplicated(spark, wh), refresh_fct_trips(spark, wh)]
-    rebuild_trip_marts(spark, wh, today)
-    if current_history(spark, wh) is not None:
-        rebuild_station_marts(spark, wh, today)
-    run_trip_checks(spark, wh)
-    return TripRunResult(month, "loaded", refreshes=refreshes, fct_trips=wh.read(spark, "fct_trips", FCT_TRIPS))
+    checks = CheckReport(stop_on_violations)
+    new = read_partitions(spark, wh.path("raw_trips"), "_batch_month", [trip_source.month_start(month)], RAW_TRIPS)
+    checks.run(Datasets(spark, new), "trips_staged")
+    refreshes = [refresh_trips_deduplicated(spark, wh)]
+    checks.run(stored_datasets(spark, wh, today), "trips_deduplicated")
+    rebuild_stations_from_trips(spark, wh, today)
+    with_stations = current_history(spark, wh) is not None
+    if with_stations:
+        rebuild_station_dimensions(spark, wh, today, checks)
+    refreshes.append(refresh_fct_trips(spark, wh))
+    checks.run(stored_datasets(spark, wh, today), "fct_trips")
+    rebuild_trip_marts(spark, wh, today, checks)
+    if with_stations:
+        rebuild_station_report(spark, wh, today, checks)
+    fct = wh.read(spark, "fct_trips", FCT_TRIPS)
+    return TripRunResult(month, "loaded", "", refreshes, fct, loaded, checks.found)
+
+
+def run_trip_backlog(
+    spark: SparkSession, wh: Warehouse, landed: dict[str, DataFrame], loaded_at: dt.datetime, today: dt.date | None = None
+) -> DataFrame:
+    """Repeat the scheduled trip job until a run loads nothing; one row per run, the last included.
+
+    Checks that find rows are printed and stop nothing, so that one faulty month
+    does not hold up those behind it.
+    """
+    rows = []
+    while not rows or rows[-1][2] == "loaded":
+        run = run_trip_month(spark, wh, landed, loaded_at, today, stop_on_violations=False)
+        for (dataset, check), n in run.violations.items():
+            if n:
+                print(f"{run.month} {dataset} {check}: {n} violations")
+        status = "skipped" if run.status == "not_landed" else run.status
+        rows.append((len(rows) + 1, run.month, status, run.rows_loaded, 0 if run.fct_trips is None else run.fct_trips.count()))
+    return spark.createDataFrame(rows, "run_no bigint, month string, status string, rows_loaded bigint, fct_trips_cnt bigint")
 
 
 def run_station_day(
@@ -465,11 +500,18 @@ def run_station_day(
     load_station_snapshot(spark, feed, wh)
     day = feed.agg(F.max(F.to_date("fetched_at"))).first()[0]
     replay_station_history_from(spark, wh, day)
-    out = rebuild_station_marts(spark, wh, today)
-    run_station_checks(out)
-    return out
+    checks = CheckReport()
+    new = read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", [day], RAW_STATIONS)
+    checks.run(Datasets(spark, raw_stations=new), "stations_staged")
+    return rebuild_station_marts(spark, wh, today, checks)
 
 
 def datasets_of(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> Datasets:
-    """Datasets computed from the warehouse's raw tables."""
-    return Datasets(spark, wh.read(spark, "raw_trips", RAW_TRIPS), wh.read(spark, "raw_stations", RAW_STATIONS), today)
+    """Datasets computed from the warehouse's raw tables; a table that was never loaded counts as empty."""
+    trips, snapshots = wh.read(spark, "raw_trips", RAW_TRIPS), wh.read(spark, "raw_stations", RAW_STATIONS)
+    return Datasets(
+        spark,
+        spark.createDataFrame([], RAW_TRIPS) if trips is None else trips,
+        spark.createDataFrame([], RAW_STATIONS) if snapshots is None else snapshots,
+        today,
+    )
