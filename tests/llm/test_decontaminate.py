@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, odd_texts
@@ -54,6 +56,40 @@ def test_a_benchmark_sent_in_parts_gives_the_same_hits(spark):
     assert parts == whole
 
 
+def test_tasks_hold_the_tables_of_one_part_only(spark):
+    texts = odd_texts()
+    benchmark = spark.createDataFrame(_benchmark(texts), "item_id long, text string")
+    marked = D.mark_benchmark_passages(documents(spark, texts), benchmark, pass_bytes=400)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_tables_of_a_full_part_fit_a_python_worker():
+    rnd = random.Random(2)
+    words = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=rnd.randrange(2, 10))) for _ in range(20_000)]
+    text = " ".join(rnd.choices(words, k=20_000)).encode()
+    tracemalloc.start()
+    try:
+        search = D.PassageSearch([("1", text)])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert search.tables and held / len(text) * D.PASS_BYTES < 500e6
+
+
+@pytest.mark.parametrize("broadcast_bytes", [D.BROADCAST_BYTES, -1])
+def test_a_long_item_is_searched_in_pieces_with_all_its_windows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(D, "BROADCAST_BYTES", broadcast_bytes)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[i : i + 10]) for i in range(191)] + [" ".join(words[i : i + 9]) for i in range(192)] + [" ".join(words)] * 2
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "w5 w6")], "item_id long, text string")
+    assert max(sum(len(t) for _, t in p) for p in D._passes(benchmark, "item_id", "text", 10, 300)) < 400
+    got = D.mark_benchmark_passages(documents(spark, texts), benchmark, pass_bytes=300).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.hit_spans] for r in got[:191]] == [[(0, 10)]] * 191
+    assert {i for r in got[191:383] for i in r.hit_items} == {"2"}
+    assert [([tuple(s) for s in r.hit_spans], r.hit_items) for r in got[383:]] == [([(0, 200)], ["1", "2"])] * 2
+
+
 def test_only_clean_documents_stay_with_their_own_columns(spark):
     passage = "a b c d e f g h i j k"
     docs = documents(spark, ["x " + passage, "a b c d e f g h i", None]).withColumn("n_words", F.lit("own"))

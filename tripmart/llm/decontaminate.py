@@ -14,17 +14,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.frames import Shared, keep_rows, with_text_columns
+from tripmart.llm.frames import Shared, checkpointed, keep_rows, with_text_columns
 
 WINDOW_WORDS = 10
 # Benchmark text searched for in one pass; a larger benchmark is searched in several passes.
-PASS_BYTES = 32 << 20
+# The tables of 2 MB of English-like text take about 240 MB in each Python worker, and 370 MB where they are built.
+PASS_BYTES = 2 << 20
+# Hits of earlier passes up to this size are sent to all tasks; beyond it, documents are shuffled to meet them.
+BROADCAST_BYTES = 16 << 20
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 _WORD_TABLE = bytes(ord(chr(b).lower()) if 65 <= b <= 90 else b if b in _KEPT else 32 for b in range(256))
@@ -89,15 +92,27 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def _passes(benchmark: DataFrame, id_col: str, text_col: str, pass_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+def _pieces(text: bytes, window: int, pass_bytes: int) -> Iterator[bytes]:
+    """A text in pieces of about ``pass_bytes`` at most, which together have the same word windows."""
+    if len(text) <= pass_bytes:
+        yield text
+        return
+    words = words_of(text)
+    step = max(1, len(words) * pass_bytes // len(text))
+    for i in range(0, max(1, len(words) - window + 1), step):
+        yield b" ".join(words[i : i + step + window - 1])
+
+
+def _passes(benchmark: DataFrame, id_col: str, text_col: str, window: int, pass_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
     rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).where(F.col(text_col).isNotNull())
     part, size = [], 0
     for item, text in rows.toLocalIterator():
-        part.append((item or "", bytes(text)))
-        size += len(text)
-        if size >= pass_bytes:
-            yield part
-            part, size = [], 0
+        for piece in _pieces(bytes(text), window, pass_bytes):
+            if part and size + len(piece) > pass_bytes:
+                yield part
+                part, size = [], 0
+            part.append((item or "", piece))
+            size += len(piece)
     if part:
         yield part
 
@@ -120,21 +135,22 @@ def mark_benchmark_passages(
     are each marked. Columns with these names are replaced.
 
     The benchmark is sent to the tasks in parts of about ``pass_bytes``; each
-    part adds one pass over the documents, so its total size has no limit.
+    part adds one pass over the documents. The hits of a pass are written to the
+    checkpoint folder before the next one starts, so that tasks hold the tables
+    of one part only, however large the benchmark is.
     """
     spark = documents.sparkSession
-    out = documents
-    parts = _passes(benchmark, item_col, item_text_col, pass_bytes)
-    for number, part in enumerate(chain([next(parts, [])], parts)):
-        search = Shared(spark, PassageSearch(part, window))
-        if number == 0:
-            out = _one_pass(out, text_col, search, "")
-        else:
-            out = _joined(_one_pass(out, text_col, search, "_next"))
-    return out
+    parts = _passes(benchmark, item_col, item_text_col, window, pass_bytes)
+    part = next(parts, [])
+    earlier = []
+    for following in parts:
+        earlier.append(_stored_hits(documents, text_col, Shared(spark, PassageSearch(part, window))))
+        part = following
+    last = Shared(spark, PassageSearch(part, window))
+    return _with_earlier_hits(documents, text_col, last, reduce(DataFrame.union, earlier)) if earlier else _one_pass(documents, text_col, last)
 
 
-def _one_pass(df: DataFrame, text_col: str, search, suffix: str) -> DataFrame:
+def _one_pass(df: DataFrame, text_col: str, search: Shared) -> DataFrame:
     def make():
         table = search.value
 
@@ -150,13 +166,41 @@ def _one_pass(df: DataFrame, text_col: str, search, suffix: str) -> DataFrame:
 
         return compute
 
-    outputs = [("n_words", T.LongType()), ("hit_spans" + suffix, SPANS), ("hit_items" + suffix, T.ArrayType(T.StringType()))]
+    outputs = [("n_words", T.LongType()), ("hit_spans", SPANS), ("hit_items", T.ArrayType(T.StringType()))]
     return with_text_columns(df, text_col, outputs, make)
 
 
-def _joined(df: DataFrame) -> DataFrame:
-    """Hits of two passes as one: ranges merged in order of their first word."""
-    both = F.array_sort(F.concat("hit_spans", "hit_spans_next"))
+def _text_key(text_col: str):
+    return F.sha2(F.col(text_col).cast("binary"), 256)
+
+
+def _stored_hits(documents: DataFrame, text_col: str, search: Shared) -> DataFrame:
+    """(text_key, spans, items) of every distinct text with a hit, written to the checkpoint folder."""
+    marked = _one_pass(documents.select(F.col(text_col).alias("text")), "text", search).where(F.size("hit_spans") > 0)
+    hits = marked.select(_text_key("text").alias("text_key"), F.col("hit_spans").alias("spans"), F.col("hit_items").alias("items"))
+    return checkpointed(hits.dropDuplicates(["text_key"]))
+
+
+def _with_earlier_hits(documents: DataFrame, text_col: str, search: Shared, hits: DataFrame) -> DataFrame:
+    """Documents with the hits of one more pass and of those stored before."""
+    # Neutral names, so that no column of the documents clashes with those of the hits.
+    keyed = documents.select(*[F.col(f"`{c}`").alias(f"document_{i}") for i, c in enumerate(documents.columns)], _text_key(text_col).alias("text_key"))
+    marked = _one_pass(keyed, f"document_{documents.columns.index(text_col)}", search)
+    size = hits.agg(F.sum(100 + 8 * F.size("spans") + F.octet_length(F.array_join("items", " ")))).first()[0] or 0
+    by_text = hits.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    both = marked.join(F.broadcast(by_text) if size <= BROADCAST_BYTES else by_text, "text_key", "left")
+    new = {
+        "n_words": F.col("n_words"),
+        "hit_spans": F.when(F.col("spans").isNull(), F.col("hit_spans")).otherwise(_merged_spans(F.concat("hit_spans", "spans"))),
+        "hit_items": F.when(F.col("items").isNull(), F.col("hit_items")).otherwise(F.array_sort(F.array_union("hit_items", "items"))),
+    }
+    own = [F.col(f"document_{i}").alias(c) for i, c in enumerate(documents.columns) if c not in new]
+    return both.select(*own, *[column.alias(name) for name, column in new.items()])
+
+
+def _merged_spans(spans):
+    """Ranges merged in order of their first word."""
+    ordered = F.array_sort(spans)
 
     def add(done, span):
         last = F.element_at(done, -1)
@@ -166,12 +210,7 @@ def _joined(df: DataFrame) -> DataFrame:
             F.concat(done, F.array(span))
         )
 
-    return df.withColumns(
-        {
-            "hit_spans": F.aggregate(both, F.slice(both, 1, 0), add),
-            "hit_items": F.array_sort(F.array_union("hit_items", "hit_items_next")),
-        }
-    ).drop("hit_spans_next", "hit_items_next")
+    return F.aggregate(ordered, F.slice(ordered, 1, 0), add)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
