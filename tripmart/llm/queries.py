@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.llm import bpe, decontaminate, line_dedup, pages, quality_model, rules, sharding, simhash, toxicity
+from tripmart.llm import bpe, decontaminate, divergence, jaccard, line_dedup, pages, quality_model, rules, sharding, simhash, toxicity
 from tripmart.sources.tables import table_path
 
 
@@ -58,3 +58,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from every document because many documents share them."""
     return line_dedup.line_report(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that each source overuses, and its distance from the other sources of its language."""
+    return divergence.divergence_report(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with similar sets of word shingles."""
+    return jaccard.similar_groups(_table(spark, folder, "documents"))
