@@ -48,10 +48,10 @@ def _near_copies(seed):
     return texts
 
 
-@pytest.mark.parametrize("seed, similarity, large_group", [(1, 90, 8), (2, 90, 10**9), (3, 70, 3)])
-def test_groups_equal_full_comparison(spark, seed, similarity, large_group):
+@pytest.mark.parametrize("seed, similarity, sizes", [(1, 90, {}), (2, 90, {"paired_sets": 5, "part_shingles": 2000}), (3, 70, {"paired_sets": 12})])
+def test_groups_equal_full_comparison(spark, seed, similarity, sizes):
     texts = odd_texts() + _near_copies(seed)
-    got = J.similar_groups(documents(spark, texts), similarity=similarity, large_group=large_group)
+    got = J.similar_groups(documents(spark, texts), similarity=similarity, **sizes)
     expected = _expected(texts, similarity)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == expected
     assert 100 < len({root for _, root in expected.values()}) < len(texts) - 60

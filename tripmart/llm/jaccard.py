@@ -2,20 +2,20 @@
 
 Two documents link when the Jaccard similarity of their sets reaches a
 threshold. A set of n shingles can then miss at most ``spare(n)`` of them in a
-partner. So under any fixed order of all shingles, the first spare(n) + 1 of two
-linked sets share one. Each order gives such a filter of its own, and a pair is
-only verified if it passes all of them:
-
-1. Under a first order, sets with too few shared shingles at their start are
-   dropped before any pair is formed. Most documents end here.
-2. Of the shingles at the start, the rarest are compared first. Two sets become
-   candidates if they share one of these, so passages and phrases that many
-   documents hold bring no candidates together.
-3. Under further orders, the starts of both sets of a candidate pair must meet.
-
-Equal sets are joined beforehand. In a large group of near copies, documents are
-first linked with a few leaders; then only pairs from groups that aren't joined
-yet are formed.
+partner. So under any fixed order of all shingles, the starts of two linked sets
+must share some of them. Each order gives such a filter of its own, and whole
+sets are only compared if they pass all of them:
+
+1. By hash: sets whose start shares too little with all other starts are dropped
+   before any pair is formed. Most documents end here.
+2. By rarity: two sets become candidates if they share enough of the rarest
+   shingles of their starts, so long passages that many documents hold bring no
+   candidates together.
+3. By other hashes: the starts of both sets of a candidate pair must meet.
+
+Equal sets are joined beforehand. Where very many sets share a rare shingle, as
+near copies of one text do, no pairs are formed: these sets are dealt into parts,
+and each two parts are compared within a task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +37,13 @@ SHINGLE_WORDS = 3
 # Percent of their union that the intersection of linked sets has at least.
 SIMILARITY = 90
 # Each odd factor permutes the 64-bit hashes of shingles and so gives an order of its own.
-ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-# Documents with the same first shingle that are linked with a leader before pairs are formed.
-LARGE_GROUP = 8
+ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+# Sets that may be paired because they share a rare shingle; more are compared in parts.
+PAIRED_SETS = 50
+# Shingles of the sets in one part.
+PART_SHINGLES = 500_000
+# Ids up to this number are sent to all tasks to fetch their texts; beyond it, texts are shuffled to meet them.
+BROADCAST_IDS = 2_000_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -79,21 +84,22 @@ def _described(texts: DataFrame, shingle_words: int, similarity: int) -> DataFra
     return with_text_columns(texts, "text", outputs, make, drop=["text"])
 
 
-def _with_company(nodes: DataFrame, similarity: int) -> DataFrame:
-    """Ids of sets that share enough of their first shingles with others to have a partner.
+def _least_shared(similarity: int) -> str:
+    """Shingles that the start of a set shares with that of any linked set, which may be smaller."""
+    return f"({_spare(f'(n_shingles * {similarity} + 99) div 100', similarity)} + 1)"
 
-    The start holds up to 2 * spare + 1 shingles. Of two linked sets, the one
-    whose start ends earlier finds all but ``spare`` of these in the other's start.
-    """
-    once = nodes.select("id", F.explode("start").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-    alone = once.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    shared = F.size("start") - F.coalesce("alone", F.lit(0))
-    return nodes.join(alone, "id", "left").where(shared >= _least_shared(similarity)).select("id")
 
+def _with_company(described: DataFrame, distinct: DataFrame, similarity: int) -> DataFrame:
+    """Ids of distinct sets that share enough of their start with others to have a partner.
 
-def _least_shared(similarity: int):
-    """Shingles that the start of a set shares with that of any linked set, which may be smaller."""
-    return F.expr(f"{_spare(f'(n_shingles * {similarity} + 99) div 100', similarity)} + 1")
+    A start holds up to 2 * spare + 1 shingles. Of two linked sets, the one whose
+    start ends earlier finds all but ``spare`` of these in the other's start.
+    """
+    starts = described.join(distinct, "id", "left_semi").select("id", F.explode("start").alias("shingle"))
+    holders = starts.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    alone = holders.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sizes = described.select("id", "n_shingles", F.size("start").alias("length")).join(distinct, "id", "left_semi")
+    return sizes.join(alone, "id", "left").where(f"length - coalesce(alone, 0) >= {_least_shared(similarity)}").select("id")
 
 
 def _sets(texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
@@ -113,32 +119,77 @@ def _sets(texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     return with_text_columns(texts, "text", outputs, make, drop=["text"])
 
 
-def _leader_pairs(sets: DataFrame, large_group: int) -> DataFrame:
-    """(left, right): each set of a large group with the same first shingle under some order, and that group's leader."""
-    first = sets.select("id", F.posexplode(F.transform("starts", lambda start: start[0])).alias("order", "shingle"))
-    # Every order picks other leaders, so that one odd leader does no harm.
-    leader = F.min(F.struct(F.xxhash64("id", "order").alias("place"), F.col("id").alias("leader")))
-    groups = first.groupBy("order", "shingle").agg(F.count("*").alias("n"), leader.alias("first")).where(F.col("n") >= large_group)
-    near = first.join(groups.select("order", "shingle", "first.leader"), ["order", "shingle"]).where("id != leader")
-    return near.select(F.least("id", "leader").alias("left"), F.greatest("id", "leader").alias("right")).distinct()
-
+def _rare_shingles(sets: DataFrame, similarity: int) -> DataFrame:
+    """(shingle, holders, id, n_shingles, shared): the rarest shingles of each start that other starts hold as well.
 
-def _candidate_pairs(sets: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
-    """(left, right): sets of different groups that share one of the rarest shingles of their starts."""
+    Two linked sets have at least the smaller ``shared`` of these in common.
+    """
     held = sets.select("id", "n_shingles", F.size("start").alias("length"), F.explode("start").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest = Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(1)), "shingle")
     ranked = held.join(holders, "shingle", "left").withColumn("place", F.row_number().over(rarest))
-    ranked = ranked.where(F.col("holders").isNotNull() & (F.col("place") <= F.col("length") - _least_shared(similarity) + 1))
-    grouped = ranked.join(roots.withColumnRenamed("node", "id"), "id", "left").select("shingle", F.coalesce("root", "id").alias("root"), "id", "n_shingles")
-    grouped = checkpointed(grouped)
-    # Groups meet first, so that a shingle which a large group holds does not pair its members.
-    groups = grouped.select("shingle", "root").distinct()
-    met = groups.withColumnRenamed("root", "low").join(groups.withColumnRenamed("root", "high"), "shingle").where("low < high")
-    sides = [grouped.select("shingle", *(F.col(c).alias(n) for c, n in zip(("root", "id", "n_shingles"), names))) for names in (("low", "left", "n"), ("high", "right", "m"))]
-    pairs = met.join(sides[0], ["shingle", "low"]).join(sides[1], ["shingle", "high"])
-    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * similarity
-    return pairs.where(alike).select("left", "right").distinct()
+    ranked = ranked.withColumn("shared", F.expr(f"1 + {_least_shared(similarity)} div 4"))
+    chosen = ranked.where(f"holders IS NOT NULL AND place <= length - {_least_shared(similarity)} + shared")
+    return chosen.select("shingle", "holders", "id", "n_shingles", "shared")
+
+
+def _candidate_pairs(rare: DataFrame, similarity: int) -> DataFrame:
+    """(left, right): sets of similar size that share enough rare shingles. Each shingle has few holders."""
+    left, right = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n_shingles", "shared"))) for side in ("left", "right"))
+    alike = F.least("left_n_shingles", "right_n_shingles") * 100 >= F.greatest("left_n_shingles", "right_n_shingles") * similarity
+    met = left.join(right, "shingle").where((F.col("left_id") < F.col("right_id")) & alike)
+    common = met.groupBy(F.col("left_id").alias("left"), F.col("right_id").alias("right"))
+    counted = common.agg(F.count("*").alias("n"), F.min(F.least("left_shared", "right_shared")).alias("shared"))
+    return counted.where("n >= shared").select("left", "right")
+
+
+def linking_pairs(sets: list[np.ndarray], parts: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Pairs of positions that join the same groups as all linked pairs of sets do; with two parts, only pairs across them."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, number, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(number, kind="stable")
+    holders, first = owner[order], np.concatenate(([0], np.cumsum(held)))
+    sizes, starts = np.bincount(owner, minlength=len(sets)), np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    across, group, links = len(np.unique(parts)) > 1, np.arange(len(sets)), []
+    for i in range(len(sets)):
+        # How often each set is among the holders of this set's shingles.
+        own = number[starts[i] : starts[i + 1]]
+        ends = np.cumsum(held[own])
+        met = holders[np.arange(ends[-1]) + np.repeat(first[own] - ends + held[own], held[own])]
+        common = np.bincount(met, minlength=len(sets))
+        linked = (common * 100 >= (sizes[i] + sizes - common) * similarity) & (group != group[i])
+        if across:
+            linked &= parts != parts[i]
+        for j in np.flatnonzero(linked).tolist():
+            if group[i] != group[j]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _links_in_parts(crowded: DataFrame, sets: DataFrame, similarity: int, part_shingles: int) -> DataFrame:
+    """(left, right) links among sets that share a rare shingle with very many others.
+
+    Sets that are joined by such shingles form a crowd, and each crowd is dealt
+    into parts of bounded size. A task compares two parts.
+    """
+    joined = crowded.join(crowded.groupBy("shingle").agg(F.min("id").alias("first")), "shingle")
+    roots = component_roots(joined.select(F.col("id").alias("left"), F.col("first").alias("right")))
+    crowd = roots.union(roots.select("root", "root")).distinct().toDF("id", "crowd")
+    members = checkpointed(crowd.join(sets.select("id", "n_shingles"), "id"))
+    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / part_shingles).alias("parts"))
+    dealt = members.join(sizes, "crowd").withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    key = [F.col("crowd"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    meetings = dealt.select("id", "part", *key).join(sets.select("id", "shingles"), "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("id").to_numpy()
+        sets = [s.values.to_numpy() for s in table.column("shingles")]
+        links = np.array(linking_pairs(sets, table.column("part").to_numpy(), similarity), np.int64).reshape(-1, 2)
+        return pa.table({"left": ids[links[:, 0]], "right": ids[links[:, 1]]})
+
+    return meetings.groupBy("crowd", "low", "high").applyInArrow(compare, "left long, right long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -162,7 +213,8 @@ def similar_groups(
     text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     similarity: int = SIMILARITY,
-    large_group: int = LARGE_GROUP,
+    paired_sets: int = PAIRED_SETS,
+    part_shingles: int = PART_SHINGLES,
 ) -> DataFrame:
     """Per document: its id, ``n_shingles`` (size of its set) and ``component_id``, the smallest id of its group.
 
@@ -177,10 +229,15 @@ def similar_groups(
     described = checkpointed(_described(texts, shingle_words, similarity))
     equal = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     equal = checkpointed(equal)
-    nodes = described.drop("digest").join(equal.select("id"), "id", "left_semi")
-    sets = checkpointed(_sets(texts.join(_with_company(nodes, similarity), "id", "left_semi"), shingle_words, similarity))
-    near_leaders = checkpointed(_verified(_leader_pairs(sets, large_group), sets, similarity))
-    links = near_leaders.union(_verified(_candidate_pairs(sets, component_roots(near_leaders), similarity), sets, similarity))
+    company = checkpointed(_with_company(described, equal.select("id"), similarity))
+    expected = company.count()
+    company = F.broadcast(company) if expected <= BROADCAST_IDS else company
+    sets = checkpointed(_sets(texts.join(company, "id", "left_semi"), shingle_words, similarity))
+    sets = sets if sets.count() == expected else sets.dropDuplicates(["id"])
+    rare = checkpointed(_rare_shingles(sets, similarity))
+    few = F.col("holders") <= paired_sets
+    links = _verified(_candidate_pairs(rare.where(few), similarity), sets, similarity)
+    links = links.union(_links_in_parts(rare.where(~few), sets, similarity, part_shingles))
     roots = component_roots(links).withColumnRenamed("node", "id")
     # Stored first, so that the last join is a plain one, whose hot keys adaptive execution splits.
     joined = equal.join(roots, "id", "left").where("copies > 1 OR root IS NOT NULL").select("digest", F.coalesce("root", "id").alias("component_id"))
