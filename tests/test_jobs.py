@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import LOADED, station, stations_df, trip, trips_df
-from tripmart.operators import history, quality, staging
+from tripmart.operators import history, marts, quality, staging
 from tripmart.plans import runs
 from tripmart.plans.warehouse import SchemaChangedError, write_table
-from tripmart.schemas import RAW_STATIONS, RAW_TRIPS, STG_TRIPS, TRIP_TEXT_COLUMNS, TRIP_TEXT_ROWS
+from tripmart.schemas import FCT_TRIPS, RAW_STATIONS, RAW_TRIPS, STATION_FEED, STG_TRIPS, TRIP_TEXT_COLUMNS, TRIP_TEXT_ROWS
 from tripmart.sources.trips import TripLoadError
 from tripmart.streaming import arrivals
 
@@ -28,7 +28,7 @@ def _lines(spark, rows):
 
 def test_load_skips_text_members_and_reports_all_malformed_values(spark, scratch):
     wh = runs.Warehouse(scratch)
-    good = [_text("x_1.csv", 2), _text("readme.txt", 1, started_at="not a time")]
+    good = [_text("x_1.csv", 2), _text("readme.txt", 1, started_at="not a time"), _text("X_1.CSV", 3)]
     assert runs.load_trip_month(spark, _lines(spark, good), wh, "202606", LOADED) == 1
     bad = [_text("x_1.csv", n, ended_at="2026-06-01 24:00:00.000") for n in range(25)]
     with pytest.raises(TripLoadError, match="25 malformed values"):
@@ -107,3 +107,37 @@ def test_arrivals_with_a_pattern_load_each_trip_into_its_own_month(spark, scratc
         arrivals.ingest_trip_arrivals(spark, landing, wh, os.path.join(scratch, "checkpoint"), glob="*-tripdata.zip")
     got = sorted((r.ride_id, r._batch_month.month) for r in wh.read(spark, "raw_trips", RAW_TRIPS).collect())
     assert got == [("202606-0", 6), ("202606-1", 6), ("202607-0", 7)]
+
+
+def test_a_null_key_is_refused_while_writing_and_leaves_the_stored_table(spark, scratch):
+    wh = runs.Warehouse(scratch)
+    write_table(trips_df(spark, [trip("a", "2025-11-10 08:00", "2025-11-10 08:30")]), wh.path("raw_trips"), "_batch_month")
+    runs.refresh_trips_deduplicated(spark, wh)
+    runs.refresh_fct_trips(spark, wh)
+    rows = wh.read(spark, "trips_deduplicated", STG_TRIPS)
+    write_table(rows.withColumn("ride_id", F.lit(None).cast("string")).checkpoint(), wh.path("trips_deduplicated"), "_batch_month")
+    with pytest.raises(quality.ContractError, match="fct_trips.ride_id"):
+        runs.refresh_fct_trips(spark, wh)
+    assert [r.ride_id for r in wh.read(spark, "fct_trips", FCT_TRIPS).collect()] == ["a"]
+    with pytest.raises(quality.ContractError, match="dim_date.date_day"):
+        runs._publish(spark, wh, "dim_date", marts.dim_date(spark).withColumn("date_day", F.lit(None).cast("date")))
+    assert wh.read(spark, "dim_date") is None
+
+
+def test_a_day_that_repeats_a_station_id_is_reported_and_the_job_goes_on(spark, scratch, capsys):
+    wh = runs.Warehouse(scratch)
+    write_table(trips_df(spark, [trip("a", "2025-11-10 08:00", "2025-11-10 08:30")]), wh.path("raw_trips"), "_batch_month")
+    write_table(stations_df(spark, [station("100.10", "2026-05-31")]), wh.path("raw_stations"), "_snapshot_date")
+    runs.rebuild_all(spark, wh, dt.date(2026, 6, 1))
+
+    def feed(day, *listed):
+        fetched = dt.datetime(2026, 6, day, 6, tzinfo=dt.timezone.utc)
+        rows = [dict(station_id=f"u{i}", short_name=s, name="A St", lat=40.7, lon=-74.0, region_id="71", capacity=c, is_charging=False, has_kiosk=True, rental_methods=[], external_id="") for i, (s, c) in enumerate(listed)]
+        return spark.createDataFrame([(fetched, int(fetched.timestamp()), 60, "1.1", {"stations": rows})], STATION_FEED)
+
+    runs.run_station_day(spark, wh, feed(1, ("100.10", 30), ("100.10", 31)), dt.date(2026, 6, 1))
+    assert "check_unique_current_station: 1 violations" in capsys.readouterr().out
+    out = runs.run_station_day(spark, wh, feed(2, ("100.10", 32)), dt.date(2026, 6, 2))
+    history_rows = [r for r in out["dim_stations_history"].orderBy("valid_from").collect() if r.station_id == "100.10"]
+    assert [(r.capacity, r.is_current) for r in history_rows] == [(20, False), (32, True)]
+    assert out["dim_stations"].where("station_id = '100.10'").count() == 1

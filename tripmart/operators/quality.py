@@ -9,8 +9,12 @@ warehouse are built from them further down.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,6 +168,9 @@ def check_schema_unchanged(spark: SparkSession, stored: T.StructType, new: T.Str
     return spark.createDataFrame(schema_differences(stored, new), schema)
 
 
+NULL_KEY = "null key in"
+
+
 class ContractError(ValueError):
     """A dataset does not match its declared columns, or a key column holds nulls."""
 
@@ -193,13 +200,31 @@ def enforce_contracts(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
     return _union_all([schema_rows, *nulls])
 
 
-def require_contract(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Return ``df`` in its declared column order, or raise when it breaks its contract."""
-    problems = enforce_contracts(spark, {name: df}).collect()
-    if problems:
-        raise ContractError(f"{name}: " + "; ".join(f"{r.column_name} {r.issue} ({r.n_rows})" for r in problems))
-    schema, _ = PUBLISHED[name]
-    return df.select(*schema.fieldNames())
+def require_contract(name: str, df: DataFrame) -> DataFrame:
+    """``df`` in its declared column order, guarded against null keys.
+
+    Other columns or types raise at once. A null key fails the job that writes
+    the rows, so they are computed only once; :func:`contract_errors` turns that
+    failure into a :class:`ContractError`.
+    """
+    schema, keys = PUBLISHED[name]
+    differences = schema_differences(schema, df.schema)
+    if differences:
+        raise ContractError(f"{name}: " + "; ".join(f"{c}: {expected} expected, {actual} found" for c, expected, actual in differences))
+    guarded = {k: F.coalesce(F.col(k), F.raise_error(F.lit(f"{NULL_KEY} {name}.{k}"))).alias(k) for k in keys}
+    return df.select(*[guarded.get(c, F.col(c)) for c in schema.fieldNames()])
+
+
+@contextmanager
+def contract_errors() -> Iterator[None]:
+    """Raises the failure of a job that met a null key as a :class:`ContractError`."""
+    try:
+        yield
+    except PySparkException as err:
+        found = re.search(rf"{NULL_KEY} [\w.]+", str(err))
+        if not found:
+            raise
+        raise ContractError(found[0]) from err
 
 
 # Configured checks of the warehouse

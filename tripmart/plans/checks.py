@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.datasets import Datasets
 from tripmart.operators import quality
@@ -66,8 +68,12 @@ REPORTED_ONLY = {"trips_staged", "stations_staged", "trips_enriched"}
 
 
 def count_violations(datasets: Datasets, name: str) -> dict[str, int]:
-    """Number of violations per check of one dataset; empty for a dataset without checks."""
-    return {check: find(datasets).count() for check, find in DATASET_CHECKS.get(name, {}).items()}
+    """Number of violations per check of one dataset, counted in one job; empty for a dataset without checks."""
+    checks = DATASET_CHECKS.get(name, {})
+    if not checks:
+        return {}
+    counts = [find(datasets).agg(F.count("*").alias("n")).select(F.lit(check).alias("check"), "n") for check, find in checks.items()]
+    return {r.check: r.n for r in reduce(DataFrame.union, counts).collect()}
 
 
 class CheckReport:
@@ -80,6 +86,8 @@ class CheckReport:
 
     def __init__(self, stop: bool = True):
         self.stop = stop
+        # What the checks read besides the dataset itself; a job opens its stored tables once and updates them here.
+        self.datasets: Datasets | None = None
         self.found: dict[tuple[str, str], int] = {}
 
     def run(self, datasets: Datasets, name: str) -> None:

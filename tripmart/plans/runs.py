@@ -75,12 +75,10 @@ def load_trip_month(
     trip_source.require_loadable(text_rows, month)
     rows = trip_source.typed_trip_rows(text_rows, month, loaded_at)
     assert_same_schema(rows.schema, stored_schema(spark, wh.path("raw_trips")), "raw_trips")
-    start = trip_source.month_start(month)
-    if rows.isEmpty():
-        empty_partitions(spark, wh.path("raw_trips"), "_batch_month", [start], RAW_TRIPS)
-    else:
-        replace_partitions(rows, wh.path("raw_trips"), "_batch_month")
-    return read_partitions(spark, wh.path("raw_trips"), "_batch_month", [start], RAW_TRIPS).count()
+    loaded, _ = replace_partitions(rows, wh.path("raw_trips"), "_batch_month")
+    if not loaded:
+        empty_partitions(spark, wh.path("raw_trips"), "_batch_month", [trip_source.month_start(month)], RAW_TRIPS)
+    return loaded
 
 
 def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> int:
@@ -95,11 +93,9 @@ def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -
     if not dates:
         return 0
     assert_same_schema(rows.schema, stored_schema(spark, wh.path("raw_stations")), "raw_stations")
-    filled = {r[0] for r in rows.select("_snapshot_date").distinct().collect()}
-    if filled:
-        replace_partitions(rows, wh.path("raw_stations"), "_snapshot_date")
+    loaded, filled = replace_partitions(rows, wh.path("raw_stations"), "_snapshot_date")
     empty_partitions(spark, wh.path("raw_stations"), "_snapshot_date", [d for d in dates if d not in filled], RAW_STATIONS)
-    return read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", dates, RAW_STATIONS).count()
+    return loaded
 
 
 # Incremental trip tables
@@ -138,10 +134,10 @@ def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh:
     """
     configure(spark)
     raw = wh.read(spark, "raw_trips", RAW_TRIPS)
+    side = wh.read(spark, "trips_deduplicated_ids", KNOWN_IDS_BY_BATCH)
 
     def build_since(w, stored):
         recent = raw.where(F.col("_batch_month") >= F.lit(w))
-        side = wh.read(spark, "trips_deduplicated_ids", KNOWN_IDS_BY_BATCH)
         earlier = dedup.known_station_ids(stored) if side is None else side.select("station_id")
         known = dedup.known_station_ids(recent).unionByName(earlier).distinct()
         return dedup.deduplicate_raw_trips(recent, known)
@@ -155,13 +151,14 @@ def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh:
         STG_TRIPS,
         cluster_by=["start_station_id"],
         full_refresh=full_refresh,
+        reads_itself=side is None,
     )
     _store_known_ids(spark, wh, result)
     return result
 
 
-def _fact_from(dedup_rows: DataFrame, spark: SparkSession) -> DataFrame:
-    return quality.require_contract(spark, "fct_trips", enrich.fct_trips(enrich.enrich_trips(dedup_rows)))
+def _fact_from(dedup_rows: DataFrame) -> DataFrame:
+    return quality.require_contract("fct_trips", enrich.fct_trips(enrich.enrich_trips(dedup_rows)))
 
 
 def refresh_fct_trips(spark: SparkSession, wh: Warehouse, full_refresh: bool = False) -> RefreshResult:
@@ -170,18 +167,19 @@ def refresh_fct_trips(spark: SparkSession, wh: Warehouse, full_refresh: bool = F
     source = wh.read(spark, "trips_deduplicated", STG_TRIPS)
 
     def build_since(w, stored):
-        return _fact_from(source.where(F.col("_batch_month") >= F.lit(w)), spark)
-
-    return refresh_incremental(
-        spark,
-        "fct_trips",
-        wh.path("fct_trips"),
-        lambda: _fact_from(source, spark),
-        build_since,
-        FCT_TRIPS,
-        cluster_by=["started_date_local", "start_station_id"],
-        full_refresh=full_refresh,
-    )
+        return _fact_from(source.where(F.col("_batch_month") >= F.lit(w)))
+
+    with quality.contract_errors():
+        return refresh_incremental(
+            spark,
+            "fct_trips",
+            wh.path("fct_trips"),
+            lambda: _fact_from(source),
+            build_since,
+            FCT_TRIPS,
+            cluster_by=["started_date_local", "start_station_id"],
+            full_refresh=full_refresh,
+        )
 
 
 # Station history
@@ -306,12 +304,17 @@ def backfill_station_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
 # Rebuilds
 
 
+STORED_SCHEMAS = {name: schema for name, (schema, _) in PUBLISHED.items()} | {
+    "stations_from_trips": STATIONS_FROM_TRIPS,
+    "trips_deduplicated": STG_TRIPS,
+}
+
+
 def stored_datasets(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> Datasets:
     """The datasets as stored, where a table exists; the others derive from them."""
     datasets = datasets_of(spark, wh, today)
-    stored = {name: wh.read(spark, name) for name in [*PUBLISHED, "stations_from_trips"]}
-    stored["trips_deduplicated"] = wh.read(spark, "trips_deduplicated", STG_TRIPS)
-    for name, df in stored.items():
+    for name, schema in STORED_SCHEMAS.items():
+        df = wh.read(spark, name, schema)
         if df is not None:
             setattr(datasets, name, df)
     return datasets
@@ -320,12 +323,18 @@ def stored_datasets(spark: SparkSession, wh: Warehouse, today: dt.date | None =
 def _publish(
     spark: SparkSession, wh: Warehouse, name: str, df: DataFrame, today: dt.date | None = None, checks: CheckReport | None = None
 ) -> DataFrame:
-    """Store a dataset under its contract, then run its checks."""
-    checked = quality.require_contract(spark, name, df) if name in PUBLISHED else df
-    write_table(checked, wh.path(name))
+    """Compute a dataset once under its contract, run its checks, and store it.
+
+    A null key, or a violation that stops the run, leaves the stored table as it was.
+    """
+    with quality.contract_errors():
+        rows = (quality.require_contract(name, df) if name in PUBLISHED else df).checkpoint()
     if checks:
-        checks.run(stored_datasets(spark, wh, today), name)
-    return wh.read(spark, name)
+        checks.datasets = checks.datasets or stored_datasets(spark, wh, today)
+        setattr(checks.datasets, name, rows)
+        checks.run(checks.datasets, name)
+    write_table(rows, wh.path(name))
+    return wh.read(spark, name, STORED_SCHEMAS[name])
 
 
 def rebuild_stations_from_trips(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> dict[str, DataFrame]:
@@ -355,7 +364,7 @@ def rebuild_trip_marts(
 ) -> dict[str, DataFrame]:
     """Rebuild the station-day fact and the hourly report from the stored trip fact."""
     fct = wh.read(spark, "fct_trips", FCT_TRIPS)
-    hourly = marts.rpt_trips_hourly(fct, wh.read(spark, "dim_date"))
+    hourly = marts.rpt_trips_hourly(fct, wh.read(spark, "dim_date", STORED_SCHEMAS["dim_date"]))
     return {
         "fct_station_daily": _publish(spark, wh, "fct_station_daily", marts.fct_station_daily(fct), today, checks),
         "rpt_trips_hourly": _publish(spark, wh, "rpt_trips_hourly", hourly, today, checks),
@@ -366,7 +375,7 @@ def rebuild_station_report(
     spark: SparkSession, wh: Warehouse, today: dt.date | None = None, checks: CheckReport | None = None
 ) -> DataFrame:
     """Rebuild the station-day report from the stored facts and dimensions."""
-    tables = [wh.read(spark, name) for name in ("fct_station_daily", "dim_stations", "dim_date")]
+    tables = [wh.read(spark, name, STORED_SCHEMAS[name]) for name in ("fct_station_daily", "dim_stations", "dim_date")]
     return _publish(spark, wh, "rpt_station_daily", marts.rpt_station_daily(*tables), today, checks)
 
 
@@ -459,7 +468,8 @@ def run_trip_month(
     if with_stations:
         rebuild_station_dimensions(spark, wh, today, checks)
     refreshes.append(refresh_fct_trips(spark, wh))
-    checks.run(stored_datasets(spark, wh, today), "fct_trips")
+    checks.datasets = stored_datasets(spark, wh, today)
+    checks.run(checks.datasets, "fct_trips")
     rebuild_trip_marts(spark, wh, today, checks)
     if with_stations:
         rebuild_station_report(spark, wh, today, checks)
@@ -494,7 +504,8 @@ def run_station_day(
     Loads the day's feed (latest fetch wins), replays the history from that
     date on, rebuilds the station dimensions and the station-day report, and
     runs the station checks. A snapshot that repeats a station id is stored but
-    leaves the history as it was.
+    leaves the history as it was. The datasets built on it then repeat the id as
+    well, so their violations are reported and don't stop the run.
     """
     configure(spark)
     load_station_snapshot(spark, feed, wh)
@@ -503,7 +514,12 @@ def run_station_day(
     checks = CheckReport()
     new = read_partitions(spark, wh.path("raw_stations"), "_snapshot_date", [day], RAW_STATIONS)
     checks.run(Datasets(spark, raw_stations=new), "stations_staged")
-    return rebuild_station_marts(spark, wh, today, checks)
+    checks.stop = not checks.found["stations_staged", "check_unique_station_snapshot"]
+    built = rebuild_station_marts(spark, wh, today, checks)
+    for (dataset, check), n in checks.found.items():
+        if n:
+            print(f"{day} {dataset} {check}: {n} violations")
+    return built
 
 
 def datasets_of(spark: SparkSession, wh: Warehouse, today: dt.date | None = None) -> Datasets:

@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -58,9 +59,21 @@ def write_table(
 
 def replace_partitions(
     df: DataFrame, path: str, partition_by: str, cluster_by: list[str] | None = None
-) -> None:
-    """Replace exactly the partitions present in ``df``; all others stay untouched."""
+) -> tuple[int, list]:
+    """Replace exactly the partitions present in ``df``; all others stay untouched.
+
+    Returns the number of rows and the dates of the partitions written, which the writing job
+    itself gathers. If that job fails, the stored table stays as it was.
+    """
+    written = Observation()
+    df = df.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(partition_by).cast("string")).alias("dates"))
     write_table(df, path, partition_by, cluster_by, mode="overwrite", partitionOverwriteMode="dynamic")
+    try:
+        found = written.get
+    except Py4JJavaError:
+        # Spark gathers nothing if it learns while planning that there are no rows.
+        return 0, []
+    return found["rows"], sorted(map(dt.date.fromisoformat, found["dates"]))
 
 
 def empty_partitions(spark: SparkSession, path: str, partition_by: str, values: list, schema: T.StructType) -> None:
@@ -150,29 +163,27 @@ def refresh_incremental(
     partition_by: str = "_batch_month",
     cluster_by: list[str] | None = None,
     full_refresh: bool = False,
+    reads_itself: bool = False,
 ) -> RefreshResult:
     """Full build on first run or on request; otherwise recompute from the watermark on.
 
     ``build_full()`` returns the whole table; ``build_since(w, stored)``
-    returns the rows of batches ``>= w``. The recomputed rows are checkpointed
-    before writing, because they may be derived from the very table they
-    replace. Stored partitions at or after the watermark that receive no new
-    rows are emptied: all their rows have moved to another batch or are gone.
+    returns the rows of batches ``>= w``. With ``reads_itself``, these rows are
+    derived from the very table they replace and so are checkpointed first.
+    Stored partitions at or after the watermark that receive no new rows are
+    emptied: all their rows have moved to another batch or are gone.
     """
-    stored = None if full_refresh else read_stored(spark, path, schema)
-    w = watermark(stored, partition_by)
+    stored = read_stored(spark, path, schema)
+    w = None if full_refresh else watermark(stored, partition_by)
     if w is None:
-        df = build_full().select(*schema.fieldNames())
-        write_table(df, path, partition_by, cluster_by, mode="overwrite")
-        written = read_stored(spark, path, schema)
-        return RefreshResult(name, True, None, written.count(), partitions_of(written, partition_by))
-    assert_same_schema(schema, stored_schema(spark, path), name)
-    new = build_since(w, stored).select(*schema.fieldNames())
-    assert_same_schema(new.schema, stored_schema(spark, path), name)
-    new = new.checkpoint(eager=True)
-    new_parts = partitions_of(new, partition_by)
-    old_parts = [p for p in partitions_of(stored, partition_by) if p >= w]
-    replace_partitions(new, path, partition_by, cluster_by)
+        new = build_full().select(*schema.fieldNames())
+    else:
+        assert_same_schema(schema, stored_schema(spark, path), name)
+        new = build_since(w, stored).select(*schema.fieldNames())
+        assert_same_schema(new.schema, stored_schema(spark, path), name)
+        new = new.checkpoint(eager=True) if reads_itself else new
+    old_parts = [] if stored is None else [p for p in partitions_of(stored, partition_by) if w is None or p >= w]
+    rows, new_parts = replace_partitions(new, path, partition_by, cluster_by)
     emptied = [p for p in old_parts if p not in new_parts]
     empty_partitions(spark, path, partition_by, emptied, schema)
-    return RefreshResult(name, False, w, new.count(), new_parts, emptied)
+    return RefreshResult(name, w is None, w, rows, new_parts, emptied)

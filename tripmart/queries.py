@@ -90,11 +90,6 @@ def dim_stations_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ds(spark, data_dir).dim_stations_history
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar dimension up to New York's today plus a year."""
-    return _ds(spark, data_dir).dim_date
-
-
 def fct_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published station-day flow fact."""
     return _ds(spark, data_dir).fct_station_daily
