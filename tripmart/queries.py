@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.datasets import Datasets
-from tripmart.operators import audits, flows, history, marts, quality
+from tripmart.operators import audits, flows, history, marts, quality, rebalancing, stock
 from tripmart.session import configure
 from tripmart.sources import stations as station_source
 from tripmart.sources import trips as trip_source
@@ -119,6 +119,24 @@ def rebalancing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.rebalancing_candidates(_ds(spark, data_dir).fct_station_daily)
 
 
+def rebalancing_sources(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """For every station that loses bikes, the nearest one that gains them, over the whole span or a range of dates."""
+    datasets = _ds(spark, data_dir)
+    return rebalancing.rebalancing_sources(datasets.fct_station_daily, datasets.dim_stations, start, end)
+
+
+def station_stock_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's stock of bikes would fall and rise without trucks."""
+    return stock.station_stock_range(_ds(spark, data_dir).station_events)
+
+
+def station_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long stretches with only departures or only arrivals, a sign of an empty or full station."""
+    return stock.station_outage_hours(_ds(spark, data_dir).station_events)
+
+
 def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.demand_by_hour(_ds(spark, data_dir).rpt_trips_hourly)
 
