@@ -64,3 +64,19 @@ def test_only_built_in_functions_and_empty_table(spark):
     assert report.count() == 0
     plan = report._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_delta_goes_to_its_own_turn_and_an_edit_keeps_the_role(spark):
+    rows = [
+        (1, 0, 0, "message", "user", "Hi"),
+        (1, 1, 1, "delta", "assistant", "Hel"),
+        (1, 2, 2, "message", "user", "Wait"),
+        (1, 3, 1, "delta", "assistant", "lo"),
+        (1, 4, None, "delta", None, "!"),
+        (2, 0, 0, "message", "user", "Sum?"),
+        (2, 1, 1, "message", "assistant", "3"),
+        (2, 2, 1, "edit", None, "4"),
+        (3, 0, 0, "edit", None, "lone"),
+    ]
+    got = {r.conv_id: [tuple(m) for m in r.messages] for r in _rendered(spark, rows).collect()}
+    assert got == {1: [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Wait!")], 2: [(0, "user", "Sum?"), (1, "assistant", "4")], 3: [(0, "", "lone")]}

@@ -56,3 +56,10 @@ def test_perfect_hash_is_minimal_and_tells_foreign_hashes_apart():
         assert sorted(shard.slots(hashes)) == list(range(len(hashes)))
         assert (shard.document_counts(hashes) == counts).all()
         assert not shard.document_counts(rnd.integers(0, 2**64, 10_000, dtype=np.uint64)).any()
+
+
+def test_parts_of_the_index_leave_other_columns_alone(spark, monkeypatch):
+    monkeypatch.setattr(L.build_index, "__defaults__", (1,))
+    docs = documents(spark, [f"a\nb\nc\n{i}" for i in range(4)]).selectExpr("*", "1 AS lines_before", "2 AS dropped_before")
+    got = L.drop_shared_lines(docs, min_documents=3, pass_bytes=1).collect()
+    assert sorted((r.text, r.n_lines, r.n_dropped, r.lines_before, r.dropped_before) for r in got) == [(str(i), 4, 3, 1, 2) for i in range(4)]

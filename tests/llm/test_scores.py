@@ -1,6 +1,7 @@
 """Quality and toxicity scores on labelled documents: accuracy on held-out labels, and odd cases. All texts are made up for the tests."""
 
 import random
+import time
 import zlib
 
 import pytest
@@ -90,3 +91,13 @@ def test_misspelled_terms_count_and_quoted_ones_count_less():
     assert 0 < model.weight('he wrote "you are a nitwit" to them'.encode()) < plain / 2
     assert model.weight(b"you nitwit, you BLOCKHEAD!") > 2 * plain
     assert model.weight(b"a clean text") == 0
+
+
+def test_a_long_text_with_many_quoted_finds_scores_in_seconds():
+    # Made-up terms; the same weights come from each part alone.
+    model = toxicity.ToxicityModel(["grumbler", "noodlehead"])
+    part = 'they said "you grumbler" and then a few more words came before the noodlehead left again for a walk. '
+    started = time.monotonic()
+    whole = model.weight((part * 10_000).encode())
+    assert time.monotonic() - started < 30
+    assert abs(whole - 5_000 * model.weight((part * 2).encode())) < 0.01 * whole

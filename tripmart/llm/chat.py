@@ -3,8 +3,8 @@
 A log holds the events of each conversation in the order of ``seq``:
 
 * ``message`` adds a whole message;
-* ``delta`` adds text to the newest message, as streamed answers arrive;
-* ``edit`` replaces the message at ``turn``; what followed it answered the old text and is dropped;
+* ``delta`` adds text to the message of its ``turn``, as streamed answers arrive, and opens it if there is none; without a turn, it adds to the newest message;
+* ``edit`` replaces the message at ``turn``, whose role stays if the event has none; what followed it answered the old text and is dropped;
 * ``regenerate`` drops the message at ``turn`` and what followed; its new text follows in the event and in deltas.
 
 A rendered turn is ``<|role|>``, a line break, the text, ``<|end|>`` and a line
@@ -53,16 +53,19 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
     log = events.groupBy("conv_id").agg(F.sort_array(F.collect_list(event)).alias("log"))
 
-    def message(e: Column, text: Column | None = None) -> Column:
-        return F.struct(e["turn"].alias("turn"), e["role"].alias("role"), (e["text"] if text is None else text).alias("text"))
+    def message(e: Column, text: Column | None = None, role: Column | None = None) -> Column:
+        return F.struct(e["turn"].alias("turn"), (e["role"] if role is None else role).alias("role"), (e["text"] if text is None else text).alias("text"))
 
     def apply(done: Column, e: Column) -> Column:
-        newest = F.try_element_at(done, F.lit(-1))
         before = F.filter(done, lambda m: m["turn"] < e["turn"])
-        longer = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(message(newest, F.concat(newest["text"], e["text"]))))
+        own = F.try_element_at(F.filter(done, lambda m: m["turn"] == e["turn"]), F.lit(-1))
+        role = F.when(e["role"] == "", F.coalesce(own["role"], F.lit(""))).otherwise(e["role"])
+        # Place of the newest message of the event's turn from the end, 0 if there is none.
+        place = F.when(e["turn"].isNull(), F.least(F.size(done), F.lit(1))).otherwise(F.array_position(F.reverse(done["turn"]), e["turn"]))
+        longer = F.transform(done, lambda m, i: F.when(i == F.size(done) - place, message(m, F.concat(m["text"], e["text"]))).otherwise(m))
         return (
-            F.when((e["kind"] == "delta") & (F.size(done) > 0), longer)
-            .when(e["kind"].isin("edit", "regenerate"), F.concat(before, F.array(message(e))))
+            F.when((e["kind"] == "delta") & (place > 0), longer)
+            .when(e["kind"].isin("edit", "regenerate"), F.concat(before, F.array(message(e, role=role))))
             .otherwise(F.concat(done, F.array(message(e))))
         )
 

@@ -244,8 +244,9 @@ def drop_shared_lines(
     ``all_dropped`` (no line left) are added and replace columns of these names.
     A null or empty text is one empty line. An empty table gives an empty table.
 
-    The index reaches the tasks in parts of about ``pass_bytes``; each further
-    part adds one pass over the documents, so its total size has no limit.
+    The index reaches the tasks in parts of about ``pass_bytes``. Each further
+    part adds one pass over the documents, whose result is stored before the next
+    one starts, so the index may have any size.
     """
     spark = documents.sparkSession
     index, shards = build_index(shared_line_counts(documents, text_col, min_documents, min_chars))
@@ -255,14 +256,16 @@ def drop_shared_lines(
         if out is None:
             out = _drop_marked(documents, text_col, probe, min_chars)
             continue
-        before = out.withColumnsRenamed({"n_lines": "lines_before", "n_dropped": "dropped_before", "all_dropped": "emptied_before"})
+        # Stored first, so that a task holds one part of the index at a time.
+        counts = {"n_lines": "n_lines before", "n_dropped": "n_dropped before", "all_dropped": "all_dropped before"}
+        before = checkpointed(out).withColumnsRenamed(counts)
         again = _drop_marked(before, text_col, probe, min_chars)
-        out = again.select(
-            *[c for c in again.columns if c not in ("lines_before", "dropped_before", "emptied_before", "n_lines", "n_dropped", "all_dropped")],
-            F.col("lines_before").alias("n_lines"),
-            F.when(F.col("emptied_before"), F.col("dropped_before")).otherwise(F.col("dropped_before") + F.col("n_dropped")).alias("n_dropped"),
-            (F.col("emptied_before") | F.col("all_dropped")).alias("all_dropped"),
-        )
+        lines, dropped, emptied = (F.col(c) for c in counts.values())
+        out = again.withColumns({
+            "n_lines": lines,
+            "n_dropped": F.when(emptied, dropped).otherwise(dropped + F.col("n_dropped")),
+            "all_dropped": emptied | F.col("all_dropped"),
+        }).drop(*counts.values())
     return _drop_marked(documents, text_col, None, min_chars) if out is None else out
 
 

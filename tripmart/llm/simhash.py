@@ -253,7 +253,8 @@ def near_duplicate_groups(
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = linked.join(lowest, "root").select("fingerprint", "component_id")
     grouped = distinct.join(labels, "fingerprint", "left").where("component_id IS NOT NULL OR copies > 1")
-    grouped = grouped.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored first, so that the last join is a plain one: adaptive execution then splits a fingerprint that very many documents have.
+    grouped = checkpointed(grouped.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
     return prints.join(grouped, "fingerprint", "left").select(
         F.col("id").alias(id_col), "fingerprint", F.coalesce("component_id", "id").alias("component_id")
     )

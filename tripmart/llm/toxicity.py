@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +149,8 @@ class ToxicityModel:
         if not finds:
             return 0.0
         pieces = _PIECES.findall(text.decode("utf-8", "replace").lower())
+        # Straight quotation marks before each piece.
+        marks = [0, *accumulate(p == '"' for p in pieces)]
         at = [i for i, p in enumerate(pieces) if p in finds or p.strip(_MARKS) in finds]
         total = 0.0
         for number, i in enumerate(at):
@@ -155,7 +158,7 @@ class ToxicityModel:
             own = MISSPELLED if edits else 1.0
             before, after = pieces[max(0, i - WINDOW_WORDS) : i], pieces[i + 1 : i + 1 + WINDOW_WORDS]
             opened = next((p for p in reversed(before) if p in _OPENS or p in _CLOSES), "")
-            if opened and opened in _OPENS and sum(p == '"' for p in pieces[:i]) % 2 == (opened == '"') and any(p in _CLOSES for p in after):
+            if opened and opened in _OPENS and marks[i] % 2 == (opened == '"') and any(p in _CLOSES for p in after):
                 own *= QUOTED
             near = [j for j in at[max(0, number - 1) : number + 2] if j != i and abs(j - i) <= WINDOW_WORDS]
             total += own * (CROWDED if near else 1.0)
