@@ -34,3 +34,15 @@ def test_few_or_no_rows(spark):
     assert sharding.shard_report(documents(spark, [])).count() == 0
     rows = sharding.shard_report(documents(spark, odd_texts()[:5])).collect()
     assert len(rows) == 5 and all(0 <= r.shard < 24 for r in rows)
+
+
+def test_repeated_rows_and_any_other_columns(spark):
+    texts = [f"text {i}" for i in range(2000)] + ["the same row again and again, " * 2] * 2000
+    rows = documents(spark, texts).selectExpr("IF(doc_id < 2000, doc_id, 2000) AS doc_id", "text", "length(text) AS size", "crc32(binary(text)) AS text_crc32")
+    rows = rows.selectExpr("*", "1 AS low", "2 AS high", "3 AS step", "4 AS border", "5 AS half", "6 AS column", "7 AS tie", "8 AS `row`", "9 AS shard")
+    placed = sharding.assign_shards(rows, ["size"])
+    assert placed.columns == rows.columns
+    got = placed.collect()
+    assert {r[4:12] for r in got} == {tuple(range(1, 9))} and len(got) == 4000
+    sizes = [sum(r["size"] for r in own) for own in _shards(got).values()]
+    assert len(sizes) == 24 and max(sizes) - min(sizes) < 0.1 * sum(sizes) / 24

@@ -4,8 +4,9 @@ A node of the tree holds some documents and the number of shards they will
 fill. It is split along the metadata column in which its documents spread the
 widest, at the weighted median: the place below which lie as many bytes as the
 lower half of its shards needs. Documents that are alike in this column are
-told apart by their text's checksum and then by their id, so a group of copies
-is split only if a border between shards falls into it.
+told apart by their text's checksum, then by their id and at last, if whole rows
+are repeated, by their place in the table. So a group of copies is split only if
+a border between shards falls into it.
 
 All nodes of a level are split at once. The medians come from byte counts over
 ``BINS`` equal steps of each node's range, taken again inside the step that
@@ -29,8 +30,9 @@ ROW_BYTES = 8
 # Documents numbered in one window; larger shards are numbered in several.
 WINDOW_ROWS = 100_000
 
-# A sort key holds a metadata value, a text checksum and an id hash of so many bits.
+# A sort key holds a metadata value, a text checksum and an id hash of so many bits. The last bits of the id hash tell repeated rows apart.
 VALUE_BITS, TEXT_BITS, ID_BITS = 19, 24, 19
+COPY_BITS = 11
 
 
 @dataclass
@@ -103,10 +105,19 @@ def assign_shards(documents: DataFrame, columns: list[str], shards: int = SHARDS
     """``documents`` with ``shard``, from 0 to ``shards`` - 1, so that the shards' summed ``size`` is near equal.
 
     ``documents`` needs ``doc_id``, ``size`` (bytes), ``text_crc32`` and the
-    numeric metadata ``columns``, where null counts as the lowest value. No
-    other column is touched. Only a document larger than the tolerance can
-    leave shards further apart. An empty table gives an empty table.
+    numeric metadata ``columns``, where null counts as the lowest value. Other
+    columns may have any names and stay as they are, but for one named ``shard``,
+    which is replaced. Repeated rows each get a place and may be split over
+    shards. Only a document larger than the tolerance can leave shards further
+    apart. An empty table gives an empty table.
     """
+    copy = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << COPY_BITS))
+    own_id = F.shiftleft(F.pmod(F.xxhash64("doc_id"), F.lit(1 << (ID_BITS - COPY_BITS))), COPY_BITS)
+    tie = F.shiftleft(F.shiftright("text_crc32", 32 - TEXT_BITS), ID_BITS) + own_id + copy
+    # The given row travels as one value, so that its columns clash with none of those added here.
+    given = [c for c in documents.columns if c.lower() != "shard"]
+    documents = checkpointed(documents.select(F.struct(*given).alias("row"), "size", tie.alias("tie"), *[F.col(c).alias(f"metadata_{i}") for i, c in enumerate(columns)]))
+    columns = [f"metadata_{i}" for i in range(len(columns))]
     ends = documents.agg(*[f(F.col(c).cast("double")).alias(f"{n}_{c}") for c in columns for n, f in (("low", F.min), ("high", F.max))]).first()
 
     def scaled(c: str) -> Column:
@@ -114,20 +125,18 @@ def assign_shards(documents: DataFrame, columns: list[str], shards: int = SHARDS
         share = (F.coalesce(F.col(c).cast("double"), F.lit(low)) - low) / ((high - low) or 1.0)
         return F.floor(share * ((1 << VALUE_BITS) - 1)).cast("long")
 
-    names = {c: f"scaled_{i}" for i, c in enumerate(columns)}
-    tie = F.shiftleft(F.shiftright("text_crc32", 32 - TEXT_BITS), ID_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
-    rows = documents.withColumns({**{n: scaled(c) for c, n in names.items()}, "tie": tie, "shard": F.lit(0)})
+    rows = documents.select("row", "size", "tie", *[scaled(c).alias(c) for c in columns], F.lit(0).alias("shard"))
     nodes = [_Node(0, shards)]
     while nodes := [n for n in nodes if n.shards > 1]:
-        _choose_columns(rows, nodes, list(names.values()))
-        _find_borders(rows, nodes, list(names.values()))
+        _choose_columns(rows, nodes, columns)
+        _find_borders(rows, nodes, columns)
         # Rows at or above the border move on to the upper half of the node's shards.
-        placed = _with_nodes(rows, nodes, list(names.values()))
+        placed = _with_nodes(rows, nodes, columns)
         move = F.when(F.col("key") >= F.col("border"), F.col("half")).otherwise(0)
         # Written once a level, which the next one reads several times.
         rows = checkpointed(placed.withColumn("shard", F.col("shard") + move).select(*rows.columns))
         nodes = [_Node(n.first_shard + k, s) for n in nodes for k, s in ((0, n.shards // 2), (n.shards // 2, n.shards - n.shards // 2))]
-    return rows.drop("tie", *names.values())
+    return rows.select("row.*", "shard")
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
@@ -154,7 +163,7 @@ def shard_report(documents: DataFrame) -> DataFrame:
     narrow = documents.select(
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.crc32(F.col("lang").cast("binary")).alias("language")
     )
-    placed = with_slots(assign_shards(checkpointed(narrow), ["language", "size", "text_crc32"]))
+    placed = with_slots(assign_shards(narrow, ["language", "size", "text_crc32"]))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )
