@@ -17,22 +17,27 @@ from tripmart.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality classifier accepts. Null and empty texts are scored like any other; repeated rows fare alike."""
     return quality_model.accepted_documents(docs, spark.read.parquet(table_path(folder, "labels")))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without the lines that many of them share. A null text becomes empty; repeated rows count as documents."""
     return line_dedup.without_shared_lines(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates. Texts without words are one group; rows that repeat a kept id all stay."""
     return simhash.one_per_group(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without any benchmark passage. Null and empty texts stay, and so do repeated rows."""
     return decontaminate.drop_contaminated(docs, spark.read.parquet(table_path(folder, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Id and token ids of each document; null and empty texts have none. Repeated rows each give a row."""
     return bpe.encode_documents(docs, bpe.read_definition()).select("doc_id", "token_ids")
 
 
