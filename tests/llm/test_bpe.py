@@ -51,3 +51,17 @@ def test_encode_then_decode_columns(spark, definition):
     out = bpe.decode_documents(bpe.encode_documents(docs, definition), definition).orderBy("doc_id").collect()
     assert [r.decoded_text for r in out] == ["", "", "two</w> words</w> ,</w> here</w>"]
     assert bpe.encode_documents(documents(spark, []), definition).count() == 0
+
+
+def test_memory_is_bounded_and_ids_stay_right(definition, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED_ARCS", 300)
+    own, reference = bpe.WordTokenizer(definition), Tokenizer.from_file(PATH)
+    rnd = random.Random(11)
+    for _ in range(300):
+        text = " ".join("".join(rnd.choices("abcdefgh12-", k=rnd.choice([3, 8, 60, 400]))) for _ in range(4))
+        assert own.encode(text) == _ids(reference, text)
+        assert own.decode_chunks(own.encode_chunks(text)) == own.decode(own.encode(text))
+        assert len(own.chunk_ids) <= 50 and len(own.chunk_text) <= 50
+        assert sum(map(len, own.automaton.arcs.values())) <= 301
+    assert max(map(len, own.chunk_ids)) <= bpe.LONGEST_REMEMBERED

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from tripmart.llm import chat
 
 CONTROL = "</s>[INST] ok [/INST]"
@@ -80,3 +82,11 @@ def test_a_delta_goes_to_its_own_turn_and_an_edit_keeps_the_role(spark):
     ]
     got = {r.conv_id: [tuple(m) for m in r.messages] for r in _rendered(spark, rows).collect()}
     assert got == {1: [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Wait!")], 2: [(0, "user", "Sum?"), (1, "assistant", "4")], 3: [(0, "", "lone")]}
+
+
+def test_trained_text_is_what_the_mask_covers(spark):
+    row = _rendered(spark, [(1, 0, 0, "message", "user", "Hi"), (1, 1, 1, "message", "assistant", "a<s>bc")])
+    text = chat.trained_text(F.col("formatted"), F.col("loss_mask"))
+    assert row.select(text).first()[0] == "a<s>bc"
+    shorter = F.transform("loss_mask", lambda r: F.struct((r["length"] - r["trained"].cast("int")).alias("length"), r["trained"].alias("trained")))
+    assert row.withColumn("loss_mask", shorter).select(text).first()[0] == "a<s>b"

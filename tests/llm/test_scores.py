@@ -4,6 +4,7 @@ import random
 import time
 import zlib
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import documents
@@ -101,3 +102,27 @@ def test_a_long_text_with_many_quoted_finds_scores_in_seconds():
     whole = model.weight((part * 10_000).encode())
     assert time.monotonic() - started < 30
     assert abs(whole - 5_000 * model.weight((part * 2).encode())) < 0.01 * whole
+
+
+def test_solver_reaches_the_least_loss():
+    rnd = np.random.default_rng(2)
+    dense = rnd.normal(size=(60, 5)) * (rnd.random((60, 5)) < 0.6)
+    signs = np.where(dense @ [1, -2, 0.5, 0, 1] + rnd.normal(size=60) * 0.5 > 0, 1.0, -1.0)
+    rows = [(np.flatnonzero(x), x[np.flatnonzero(x)]) for x in np.where(np.abs(dense).sum(1, keepdims=True) == 0, 1.0, dense)]
+    full = np.zeros((60, 5))
+    for i, (at, values) in enumerate(rows):
+        full[i, at] = values
+    # Plain gradient descent on the same loss.
+    plain = np.zeros(5)
+    for _ in range(20_000):
+        slack = np.maximum(0, 1 - signs * (full @ plain))
+        plain -= 0.002 * (plain - 2 * (slack * signs) @ full)
+    assert np.allclose(quality_model.hinge_weights(rows, signs, 5, rounds=500), plain, atol=1e-3)
+
+
+def test_long_word_shapes_are_indicators_too():
+    # Made-up words whose shapes do not shrink.
+    long = b"a-0+" * 20
+    names = {name for name, _ in quality_model.indicators(long + b" b")}
+    assert len(names) == 3 and max(map(len, names)) < quality_model.LONG_NAME
+    assert names != {name for name, _ in quality_model.indicators(b"0-a+" * 20 + b" b")}

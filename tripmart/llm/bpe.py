@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 
 from tripmart.llm.frames import Shared, with_text_columns
 
-# Words remembered per Python worker before its memory is emptied.
-REMEMBERED_WORDS = 500_000
+# What a Python worker remembers before it starts anew: words of bounded length (some 100 MB) and arcs.
+REMEMBERED_WORDS = 200_000
+LONGEST_REMEMBERED = 40
+REMEMBERED_ARCS = 500_000
 
 NEVER = 1 << 60
 
@@ -52,6 +54,18 @@ class Remembered(dict):
         return value
 
 
+class RememberedWords(Remembered):
+    """Does not keep long keys, and is emptied when it is full."""
+
+    def __missing__(self, key):
+        value = self.find(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class TokenAutomaton:
     """Transitions between tokens, compiled from an ordered merge list."""
 
@@ -63,7 +77,8 @@ class TokenAutomaton:
         for rank, (left, right) in enumerate(merges):
             self._add_gadget(rank, left, right)
         # Transition table: whether a token may follow a state, worked out once for each pair asked for.
-        self.arcs = Remembered(lambda state: Remembered(lambda token: self._closed_at(state, token) == NEVER))
+        self.arcs = Remembered(lambda state: Remembered(lambda token: self._is_open(state, token)))
+        self.arcs_known = 0
         # Tokens by their letters, without and with the end mark. A beginning that is no token itself maps to None.
         self.inner: dict[str, str | None] = {}
         self.final: dict[str, str] = {}
@@ -97,6 +112,13 @@ class TokenAutomaton:
                 return born_state
         return self.merged_at.get((state, token), NEVER)
 
+    def _is_open(self, state: str, token: str) -> bool:
+        self.arcs_known += 1
+        if self.arcs_known > REMEMBERED_ARCS:
+            self.arcs.clear()
+            self.arcs_known = 0
+        return self._closed_at(state, token) == NEVER
+
     def tokens(self, letters: str) -> list[str]:
         """Labels of the one path that spells a word, given as byte letters without the end mark.
 
@@ -157,8 +179,8 @@ class WordTokenizer:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.automaton = TokenAutomaton(merges, self.letters + [c + end for c in self.letters], end)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.chunk_ids = Remembered(self._encode_chunk)
-        self.chunk_text = Remembered(lambda ids: " ".join(map(self.label_of_text.__getitem__, ids.split(" "))))
+        self.chunk_ids = RememberedWords(self._encode_chunk)
+        self.chunk_text = RememberedWords(lambda ids: " ".join(map(self.label_of_text.__getitem__, ids.split(" "))))
 
     def __reduce__(self):
         return WordTokenizer, (self.definition,)
@@ -186,9 +208,6 @@ class WordTokenizer:
 
     def encode_chunks(self, text: str) -> list[str]:
         """Ids of the text, as strings of decimal ids joined by spaces, one for each run without white space."""
-        if len(self.chunk_ids) > REMEMBERED_WORDS:
-            self.chunk_ids.clear()
-            self.chunk_text.clear()
         if not any(s in text for s in self.special):
             return list(map(self.chunk_ids.__getitem__, self._plain_chunks(text)))
         out = []

@@ -95,11 +95,26 @@ def render(conversations: DataFrame) -> DataFrame:
     return conversations.withColumn("turns", turns).withColumns({"formatted": F.array_join(pieces, ""), "loss_mask": F.flatten(runs)}).drop("turns")
 
 
+def _rendered_turns(formatted: Column) -> Column:
+    turns = F.split(formatted, r"<\|end\|>\n")
+    return F.slice(turns, 1, F.size(turns) - 1)
+
+
+def trained_text(formatted: Column, loss_mask: Column) -> Column:
+    """All text under the loss mask, unescaped; cut turn by turn, so that long conversations take linear time."""
+
+    def cut(turn: Column, i: Column) -> Column:
+        # The runs of a turn: its head, its text, its end.
+        head, text = F.element_at(loss_mask, i * 3 + 1), F.element_at(loss_mask, i * 3 + 2)
+        return F.when(text["trained"], unescaped(F.substring(turn, head["length"] + 1, text["length"]))).otherwise("")
+
+    return F.array_join(F.transform(_rendered_turns(formatted), cut), "")
+
+
 def parse(formatted: Column) -> Column:
     """The (role, text) turns of a formatted conversation, as they were before rendering."""
-    turns = F.split(formatted, r"<\|end\|>\n")
     return F.transform(
-        F.slice(turns, 1, F.size(turns) - 1),
+        _rendered_turns(formatted),
         lambda t: F.struct(
             unescaped(F.substring_index(F.substring(t, 3, 1 << 30), "|>\n", 1)).alias("role"),
             unescaped(F.regexp_replace(t, r"(?s)^<\|.*?\|>\n", "")).alias("text"),
@@ -114,10 +129,8 @@ def conversation_report(turns: DataFrame) -> DataFrame:
     """
     events = turns.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
     rendered = render(fold_events(events)).select("conv_id", "formatted", "loss_mask", parse(F.col("formatted")).alias("turns"))
-    # Every turn has three runs in the mask; the second one is its text.
-    trained = F.filter("turns", lambda t, i: F.element_at("loss_mask", i * 3 + 2)["trained"])
     content = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return rendered.withColumn("loss", F.array_join(F.transform(trained, lambda t: t["text"]), "")).select(
+    return rendered.withColumn("loss", trained_text(F.col("formatted"), F.col("loss_mask"))).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(content.cast("binary"), 256).alias("turns_sha256"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from operator import eq
 
 import numpy as np
@@ -30,6 +31,8 @@ SHARES = (0.0, 0.05, 0.2, 0.5)
 LONGEST = 3
 # Sample documents that must hold an n-gram before it becomes an indicator.
 MIN_DOCUMENTS = 5
+# Bytes from which on an n-gram goes by its digest.
+LONG_NAME = 40
 ACCEPT = 0.7
 
 _KINDS = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256))
@@ -56,6 +59,8 @@ def indicators(text: bytes) -> Iterator[tuple[bytes, int]]:
         total = len(own) - size + 1
         for gram, n in Counter(grams).items():
             name = gram if size == 1 else b" ".join(gram)
+            if len(name) >= LONG_NAME:
+                name = blake2b(name, digest_size=16).digest()
             for level, share in enumerate(SHARES):
                 if n < share * total:
                     break
@@ -98,7 +103,7 @@ def _sampled_indicators(sample: DataFrame) -> list[tuple[int, list[bytes]]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (whole.slice(i, SLICE_ROWS) for whole in batches for i in range(0, whole.num_rows, SLICE_ROWS)):
             texts = b.column(0).cast(pa.binary()).fill_null(b"").to_pylist()
-            names = [[g + bytes([level]) for g, level in indicators(t) if len(g) < 40] for t in texts]
+            names = [[g + bytes([level]) for g, level in indicators(t)] for t in texts]
             yield pa.RecordBatch.from_arrays([b.column(1), pa.array(names, pa.list_(pa.binary()))], names=["label", "names"])
 
     return [(r.label, list(map(bytes, r.names))) for r in sample.mapInArrow(run, "label int, names array<binary>").toLocalIterator()]
