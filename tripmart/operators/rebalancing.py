@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.geo import EARTH_RADIUS_KM, distance_km
+from tripmart.functions.geo import EARTH_RADIUS_KM, distance_km, with_cell, with_cells_around
 
 # Edge of the first grid cells, and how many times longer it gets with each ring of cells searched.
 FIRST_CELL_KM = 1.0
@@ -16,13 +15,6 @@ GROWTH = 4
 HALF_CIRCUMFERENCE_KM = 3.1416 * EARTH_RADIUS_KM
 
 
-def _with_cell(places: DataFrame, edge: float) -> DataFrame:
-    """``places`` with the cube of the given edge that holds each one; the globe stands in a grid of such cubes."""
-    phi, lam = F.radians("lat"), F.radians("lng")
-    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
-    return places.withColumns({axis: F.floor(place * EARTH_RADIUS_KM / edge) for axis, place in axes.items()})
-
-
 def nearest_places(places: DataFrame, targets: DataFrame, first_cell_km: float = FIRST_CELL_KM) -> DataFrame:
     """(id, target, distance_km): the target nearest to any of an id's places on the sphere; ties go to the lowest target.
 
@@ -34,12 +26,10 @@ def nearest_places(places: DataFrame, targets: DataFrame, first_cell_km: float =
     """
     targets = targets.select(F.col("id").alias("target"), "lat", "lng").distinct().checkpoint()
     left = places.select("id", "lat", "lng").distinct().checkpoint()
-    around = F.array(*[F.struct(*[F.lit(d).alias(f"d{axis}") for d, axis in zip(step, "xyz")]) for step in product((-1, 0, 1), repeat=3)])
     edge, found = first_cell_km, None
     while found is None or (edge < GROWTH * HALF_CIRCUMFERENCE_KM and not left.isEmpty()):
-        cells = _with_cell(left, edge).withColumn("step", F.explode(around))
-        cells = cells.select("id", "lat", "lng", *[(F.col(axis) + F.col(f"step.d{axis}")).alias(axis) for axis in "xyz"])
-        others = _with_cell(targets, edge).withColumnsRenamed({"lat": "target_lat", "lng": "target_lng"})
+        cells = with_cells_around(left, edge)
+        others = with_cell(targets, edge).withColumnsRenamed({"lat": "target_lat", "lng": "target_lng"})
         distance = distance_km(F.col("lat"), F.col("lng"), F.col("target_lat"), F.col("target_lng"))
         nearest = cells.join(others, ["x", "y", "z"]).groupBy("id").agg(F.min(F.struct(distance.alias("distance_km"), "target")).alias("nearest"))
         sure = nearest.where(F.col("nearest.distance_km") <= edge).select("id", "nearest.target", "nearest.distance_km").checkpoint()

@@ -104,7 +104,7 @@ def load_station_snapshot(spark: SparkSession, feed: DataFrame, wh: Warehouse) -
 KNOWN_IDS_BY_BATCH = struct("station_id string, _batch_month date")
 
 
-def _store_known_ids(spark: SparkSession, wh: Warehouse, result: RefreshResult) -> None:
+def store_known_ids(spark: SparkSession, wh: Warehouse, result: RefreshResult) -> None:
     """Keep the two-decimal ids of each stored batch beside the deduplicated trips.
 
     The side table is partitioned like the trips, so an incremental refresh
@@ -153,11 +153,11 @@ def refresh_trips_deduplicated(spark: SparkSession, wh: Warehouse, full_refresh:
         full_refresh=full_refresh,
         reads_itself=side is None,
     )
-    _store_known_ids(spark, wh, result)
+    store_known_ids(spark, wh, result)
     return result
 
 
-def _fact_from(dedup_rows: DataFrame) -> DataFrame:
+def fact_from(dedup_rows: DataFrame) -> DataFrame:
     return quality.require_contract("fct_trips", enrich.fct_trips(enrich.enrich_trips(dedup_rows)))
 
 
@@ -167,14 +167,14 @@ def refresh_fct_trips(spark: SparkSession, wh: Warehouse, full_refresh: bool = F
     source = wh.read(spark, "trips_deduplicated", STG_TRIPS)
 
     def build_since(w, stored):
-        return _fact_from(source.where(F.col("_batch_month") >= F.lit(w)))
+        return fact_from(source.where(F.col("_batch_month") >= F.lit(w)))
 
     with quality.contract_errors():
         return refresh_incremental(
             spark,
             "fct_trips",
             wh.path("fct_trips"),
-            lambda: _fact_from(source),
+            lambda: fact_from(source),
             build_since,
             FCT_TRIPS,
             cluster_by=["started_date_local", "start_station_id"],

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.datasets import Datasets
-from tripmart.operators import audits, flows, history, marts, quality, rebalancing, stock
+from tripmart.operators import audits, flows, forecast, history, marts, quality, rebalancing, stock
 from tripmart.session import configure
 from tripmart.sources import stations as station_source
 from tripmart.sources import trips as trip_source
@@ -21,6 +21,9 @@ from tripmart.sources.tables import read_station_feed, read_trip_rows, read_trip
 
 # Moment the freshness report is measured at unless another is given.
 FRESHNESS_NOW = dt.datetime(2026, 6, 10, tzinfo=dt.timezone.utc)
+# First day and length of the demand forecast unless others are given.
+FORECAST_START = dt.date(2026, 5, 1)
+FORECAST_DAYS = 31
 
 
 def _ds(spark: SparkSession, data_dir: str) -> Datasets:
@@ -127,6 +130,13 @@ def rebalancing_sources(
     return rebalancing.rebalancing_sources(datasets.fct_station_daily, datasets.dim_stations, start, end)
 
 
+def station_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FORECAST_START, days: int = FORECAST_DAYS
+) -> DataFrame:
+    """Expected departures and arrivals per station and day, learned from the days before ``first_day``."""
+    return forecast.station_demand_forecast(_ds(spark, data_dir).fct_station_daily, first_day, days)
+
+
 def station_stock_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's stock of bikes would fall and rise without trucks."""
     return stock.station_stock_range(_ds(spark, data_dir).station_events)
