@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.datasets import Datasets
-from tripmart.operators import audits, flows, forecast, history, marts, quality, rebalancing, stock
+from tripmart.operators import audits, flows, forecast, history, marts, nightly, quality, rebalancing, stock
 from tripmart.session import configure
 from tripmart.sources import stations as station_source
 from tripmart.sources import trips as trip_source
@@ -130,6 +130,12 @@ def rebalancing_sources(
     return rebalancing.rebalancing_sources(datasets.fct_station_daily, datasets.dim_stations, start, end)
 
 
+def nightly_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every night, the bikes to carry between stations so that each starts the next day as it started this one."""
+    datasets = _ds(spark, data_dir)
+    return nightly.nightly_rebalancing_plan(datasets.fct_station_daily, datasets.stations_from_trips)
+
+
 def station_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: dt.date = FORECAST_START, days: int = FORECAST_DAYS
 ) -> DataFrame:
