@@ -84,4 +84,6 @@ def nightly_rebalancing_plan(daily: DataFrame, stations: DataFrame) -> DataFrame
     """
     places = stations.select("station_id", F.col("station_lat").alias("lat"), F.col("station_lng").alias("lng")).dropna()
     flows = daily.where("net_flow != 0").select("station_id", "date_day", "net_flow").join(places, "station_id")
-    return flows.groupBy("date_day").applyInPandas(_night, "date_day date, from_station_id string, to_station_id string, bikes_cnt bigint, distance_km double")
+    # Few rows, but much work for each: a stated number of partitions keeps Spark from merging small ones.
+    spread = flows.repartition(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), "date_day")
+    return spread.groupBy("date_day").applyInPandas(_night, "date_day date, from_station_id string, to_station_id string, bikes_cnt bigint, distance_km double")
