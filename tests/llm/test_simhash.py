@@ -62,6 +62,12 @@ def test_links_join_all_near_fingerprints_also_in_split_keys(spark):
         assert len(set(zip(group.values(), expected))) == len(set(expected)) == len(set(group.values()))
 
 
+def test_keys_are_never_broadcast(spark):
+    table = spark.createDataFrame([(1,), (2,), (3,)], "fingerprint long")
+    plan = S.fingerprint_links(table)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_bit_planes_find_exactly_the_near_fingerprints():
     values = np.array(_scattered(random.Random(3), 500), np.uint64)
     for radius in (0, 3, 4, 7):

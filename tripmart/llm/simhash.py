@@ -200,7 +200,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, part_rows:
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", parts)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
-    work = keys.join(sizes, "key").select(F.explode(meetings).alias("meeting"), "fingerprint")
+    # Each fingerprint gives many keys, which Spark's size estimate leaves out: never broadcast them.
+    work = keys.join(sizes.hint("merge"), "key").select(F.explode(meetings).alias("meeting"), "fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values, ends in _runs(batches):
