@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import trip, trips_df, utc
 from tripmart.operators import dedup, enrich, staging
+from tripmart.plans import runs
 
 
 def _by_ride(df):
@@ -149,3 +150,15 @@ def test_duplicate_deliveries_against_brute_force(spark, odd):
         assert (marked[0]["_batch_month"], marked[0]["_source_file"]) == kept_by_ride[ride]
         trips = {(c["started_at"], c["ended_at"], c["start_station_id"], c["end_station_id"]) for c in repeated[ride]}
         assert all(r["same_trip"] == (len(trips) == 1) for r in rows)
+
+
+def test_only_repeated_rides_are_shuffled_for_a_stored_build(spark):
+    rows = [trip(r, "2025-11-10 08:00", "2025-11-10 08:30", start_id="5.1") for r in "aabcd"]
+    rows += [trip(r, "2025-11-10 08:00", "2025-11-10 08:30", start_id="5.10", batch="2025-12-01") for r in "ae"] + [trip(None, "2025-11-10 08:00", "2025-11-10 08:30")] * 2
+    raw = trips_df(spark, rows)
+    built = runs.deduplicated(raw)
+    assert sorted(map(str, built.collect())) == sorted(map(str, dedup.deduplicate_raw_trips(raw).collect()))
+    plan = built._jdf.queryExecution().sparkPlan().toString()
+    once, again = plan.index("LeftAnti"), plan.index("LeftSemi")
+    # Grouping by ride stands above the repeated rides alone.
+    assert "ride_id" in plan[once:again] and "Aggregate(key=[ride_id" in plan[once:again] and "Aggregate(key=[ride_id" not in plan[:once]
