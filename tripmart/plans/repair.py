@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import dedup, quality
 from tripmart.plans import runs
-from tripmart.plans.warehouse import RefreshResult, assert_same_schema, empty_partitions, read_partitions, replace_partitions, stored_schema
+from tripmart.plans.warehouse import RefreshResult, assert_same_schema, empty_partitions, read_partitions, replace_partitions, stored_aside, stored_schema
 from tripmart.schemas import FCT_TRIPS, RAW_TRIPS, STG_TRIPS, struct
 from tripmart.session import configure
 
@@ -28,7 +28,8 @@ def _judged(trips: DataFrame, repeated: DataFrame, known: DataFrame) -> DataFram
 def _repeated_rides(trips: DataFrame) -> DataFrame:
     """Rides stored in more than one batch, with the newest of these batches; only two columns are read and moved."""
     rides = trips.groupBy("ride_id").agg(F.max("_batch_month").alias("newest_batch"), F.count(F.lit(1)).alias("copies"))
-    return rides.where("copies > 1").select("ride_id", "newest_batch").checkpoint()
+    repeated = rides.where("copies > 1").select("ride_id", "newest_batch").checkpoint()
+    return F.broadcast(repeated) if repeated.count() <= runs.BROADCAST_RIDES else repeated
 
 
 def _batch_report(judged: DataFrame) -> list:
@@ -62,7 +63,8 @@ def repair_stored_batches(spark: SparkSession, wh: runs.Warehouse) -> DataFrame:
         return repeated, report, [r._batch_month for r in report if r.is_rewritten]
 
     def replace(name, rows, batches, schema, cluster_by):
-        written, filled = replace_partitions(rows, wh.path(name), "_batch_month", cluster_by)
+        # The rows were read from whole batches, so they lie together already.
+        written, filled = replace_partitions(rows, wh.path(name), "_batch_month", cluster_by, rebalance=False)
         emptied = [b for b in batches if b not in filled]
         empty_partitions(spark, wh.path(name), "_batch_month", emptied, schema)
         return RefreshResult(name, False, None, written, filled, emptied)
@@ -70,7 +72,7 @@ def repair_stored_batches(spark: SparkSession, wh: runs.Warehouse) -> DataFrame:
     repeated, _, batches = judge("trips_deduplicated", STG_TRIPS)
     if batches:
         rows = read_partitions(spark, wh.path("trips_deduplicated"), "_batch_month", batches, STG_TRIPS)
-        kept = _judged(rows, repeated, known).where("NOT is_superseded").select(*STG_TRIPS.fieldNames()).checkpoint()
+        kept = stored_aside(_judged(rows, repeated, known).where("NOT is_superseded").select(*STG_TRIPS.fieldNames()))
         runs.store_known_ids(spark, wh, replace("trips_deduplicated", kept, batches, STG_TRIPS, ["start_station_id"]))
 
     _, report, batches = judge("fct_trips", FCT_TRIPS)
