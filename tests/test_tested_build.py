@@ -1,5 +1,6 @@
 """Checked builds, the catch-up run, unpacked CSV months and clustering. All rows are made up for the tests."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -102,3 +103,16 @@ def test_fact_differences_name_each_kind(spark):
     kept = kept.withColumn("start_station_id", F.when(F.col("ride_id") == "c", "9.9").otherwise(F.col("start_station_id")))
     got = {(r.ride_id, r.difference, r.incremental_cnt) for r in fact_differences(kept, full).collect()}
     assert got == {("a", "missing", 0), ("b", "repeated", 2), ("c", "changed", 1)}
+
+
+def test_trips_find_their_file_without_being_shuffled(spark):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    rows = [(i, day, station, dt.date(2026, 1, 1)) for i, (day, station) in enumerate((d, s) for d in [None, *days] for s in [None, "a", "b", "b"])]
+    fct = spark.createDataFrame(rows, "n int, started_date_local date, start_station_id string, _batch_month date")
+    files = clustering.file_bounds(fct, rows_per_file=4).checkpoint()
+    placed = clustering.with_files(fct, files)
+    assert "hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    expected = clustering.file_ranges(fct, rows_per_file=4).collect()
+    file_of = {(r.started_date_local, r.start_station_id): r._file for r in expected}
+    assert sorted((r.n, r._file) for r in placed.collect()) == [(n, file_of[day, station]) for n, day, station, _ in rows]
+    assert len(set(file_of.values())) == 4

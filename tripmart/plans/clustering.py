@@ -29,6 +29,18 @@ def file_ranges(fct: DataFrame, rows_per_file: int) -> DataFrame:
     return placed.join(numbered, ["_batch_month", "_part"]).drop("_part")
 
 
+def file_bounds(fct: DataFrame, rows_per_file: int) -> DataFrame:
+    """The first and last (date, station) of every file, as ``_first`` and ``_last``, with its batch."""
+    key = F.struct(*CLUSTER_BY)
+    return file_ranges(fct, rows_per_file).groupBy("_batch_month", "_file").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+
+
+def with_files(fct: DataFrame, files: DataFrame) -> DataFrame:
+    """Trips with the ``_file`` whose bounds they lie in. Files are few, so they go to the trips, which are not shuffled."""
+    inside = F.col("_batch_month").eqNullSafe(F.col("_batch")) & F.struct(*CLUSTER_BY).between(F.col("_first"), F.col("_last"))
+    return fct.join(F.broadcast(files.withColumnRenamed("_batch_month", "_batch")), inside).select(*fct.columns, "_file")
+
+
 def _fingerprint(df: DataFrame) -> tuple:
     """Row count and an order-free sum of row hashes."""
     row = F.xxhash64(*[F.col(c) for c in FCT_TRIPS.fieldNames()]).cast("decimal(38,0)")
@@ -44,17 +56,14 @@ def recluster_fct_trips(spark: SparkSession, wh: Warehouse, rows_per_file: int =
     changed.
     """
     stored = wh.read(spark, "fct_trips", FCT_TRIPS)
-    ranges = file_ranges(stored, rows_per_file).checkpoint(eager=True)
-    count = ranges.agg(F.max("_file")).first()[0]
+    files = file_bounds(stored, rows_per_file).checkpoint(eager=True)
+    count = files.agg(F.max("_file")).first()[0]
     if count is None:
         return
-    keys = ["_batch_month", *CLUSTER_BY]
-    same = [stored[c].eqNullSafe(ranges[c]) for c in keys]
-    placed = stored.join(ranges, same).select(*[stored[c] for c in FCT_TRIPS.fieldNames()], "_file")
-    rows = placed.repartitionById(count + 1, F.col("_file")).drop("_file").checkpoint(eager=True)
+    rows = with_files(stored, files).repartitionById(count + 1, F.col("_file")).drop("_file").checkpoint(eager=True)
     if _fingerprint(rows) != _fingerprint(stored):
         raise RuntimeError("the reordered trip fact differs from the stored one; the stored files were kept")
-    ordered = rows.sortWithinPartitions(*keys)
+    ordered = rows.sortWithinPartitions("_batch_month", *CLUSTER_BY)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_month").parquet(wh.path("fct_trips"))
 
 
