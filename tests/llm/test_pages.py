@@ -34,6 +34,14 @@ def test_shared_lines_go_where_markup_does_not_settle_them(spark):
     assert _texts(spark, rows, trust_markup=False)[5] == texts[5]
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<p>Menu</p><p>Visitor {0}</p><article><p>story {0}</p><p>To be continued</p></article><p>Imprint</p>"
+    rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(20)] + [(30, "http://alone.example/", page.format(30))]
+    found = {r.page_id: (r.text, r.n_shared) for r in P.main_texts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: (f"story {i}\n\nTo be continued", 0 if i == 30 else 3) for i, *_ in rows}
+    assert _texts(spark, rows, trust_markup=False)[5] == "Visitor 5\n\nstory 5"
+
+
 def test_all_copies_of_a_page_get_the_same_text(spark):
     def page(story):
         return f"<div>Welcome to our site</div><p>{story}</p><p>Contact and imprint</p>"

@@ -1,13 +1,15 @@
-"""Main text of web pages, from their markup and from what neighbouring pages share.
-
-A page is read into lines, one for each block of text. Markup settles most of
-them: lines inside an ``article`` or ``main`` element are text, lines inside
-menus, footers, adverts and the like are not. Pages without such an element are
-compared with a page of the same host: of the nearest pages with other lines
-before and after it in the order of URL paths, the one with which it has the
-longer path beginning in common. Both pages' lines are aligned by their longest
-common subsequence, and shared lines are deleted. Pages of a host with the same
-lines are copies: the first is compared, and all lose the lines that it loses.
+"""Main text of web pages, from what neighbouring pages share and from their markup.
+
+A page is read into lines, one for each block of text. Every page is compared
+with a page of the same host: of the nearest pages with other lines before and
+after it in the order of URL paths, the one with which it has the longer path
+beginning in common. Both pages' lines are aligned by their longest common
+subsequence, and shared lines are deleted. Pages of a host with the same lines
+are copies: the first is compared, and all lose the lines that it loses.
+
+Markup then corrects the comparison. Lines inside menus, footers, adverts and
+the like go, even if no other page has them. Where a page has an ``article`` or
+``main`` element, its lines are the text, even those that other pages repeat.
 """
 
 from __future__ import annotations
@@ -160,7 +162,7 @@ def deleted_lines(path: str, lines: list[int], neighbours: list[tuple[str, list[
     return shared if len(shared) < len(lines) else []
 
 
-_ROW = "host string, path string, page_hash long, lines array<long>, lines_hash long, unsettled boolean"
+_ROW = "host string, path string, page_hash long, lines array<long>, lines_hash long"
 
 
 class Page(NamedTuple):
@@ -199,8 +201,8 @@ def pages_beside(ranges: list[Ends]) -> list[tuple[Page | None, Page | None]]:
     return list(zip(nearest(ranges), reversed(nearest(backwards))))
 
 
-def shared_page_lines(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
-    """(page_hash, deleted): for pages that markup does not settle, the lines they share with their nearest neighbour.
+def shared_page_lines(pages: DataFrame) -> DataFrame:
+    """(page_hash, deleted): positions of the lines that a page shares with its nearest neighbour, for pages with any.
 
     Pages are put in the order of host and path, in ranges that may split a host
     or a run of copies. A few pages from the ends of each range reach all tasks
@@ -212,9 +214,8 @@ def shared_page_lines(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
             lines = [page_lines(p or "") for p in b.column(3).to_pylist()]
             hashes = [[xxhash.xxh3_64_intdigest(x.text) - 2**63 for x in own] for own in lines]
             whole = [xxhash.xxh3_64_intdigest(array("q", own).tobytes()) - 2**63 for own in hashes]
-            unsettled = [bool(own) and not (trust_markup and any(x.article for x in own)) for own in lines]
-            columns = [*b.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(whole, pa.int64()), pa.array(unsettled, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "page_hash", "lines", "lines_hash", "unsettled"])
+            columns = [*b.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(whole, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "page_hash", "lines", "lines_hash"])
 
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
@@ -256,14 +257,14 @@ def shared_page_lines(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
                 found.append((page.host, page.lines_hash, page.path, page_hash, deleted_lines(page.path, page.lines, near)))
 
         for b in batches:
-            for *fields, page_hash, unsettled, part in zip(*(b.column(n).to_pylist() for n in (*Page._fields, "page_hash", "unsettled", "part"))):
+            for *fields, page_hash, part in zip(*(b.column(n).to_pylist() for n in (*Page._fields, "page_hash", "part"))):
                 page = Page(*fields)
                 if previous is None:
                     earlier = beside[part][0]
                 elif not page.copies(previous):
                     judge(page)
                     earlier, judged = previous, None
-                if unsettled and not judged:
+                if page.lines and not judged:
                     judged = page, page_hash
                 previous = page
         if previous:
@@ -275,8 +276,7 @@ def shared_page_lines(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     runs = ranges.mapInArrow(compare, "host string, lines_hash long, path string, page_hash long, deleted array<int>")
     copies = ["host", "lines_hash"]
     deleted = runs.groupBy(*copies).agg(F.min_by("deleted", F.struct("path", "page_hash")).alias("deleted")).where(F.size("deleted") > 0)
-    unsettled_pages = ranges.where("unsettled").select("page_hash", *copies).dropDuplicates(["page_hash"])
-    return unsettled_pages.join(deleted, copies).select("page_hash", "deleted")
+    return ranges.select("page_hash", *copies).dropDuplicates(["page_hash"]).join(deleted, copies).select("page_hash", "deleted")
 
 
 def _page_hash():
@@ -284,14 +284,15 @@ def _page_hash():
 
 
 def main_texts(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
-    """Main text of every page: page_id, url, ``text`` (lines joined by an empty line) and ``n_chars``.
+    """Main text of every page: page_id, url, ``text`` (lines joined by an empty line), ``n_chars``,
+    and ``n_shared``, the number of lines that the page shares with its nearest neighbour.
 
     A page without lines, a null one too, has the empty text. Repeated rows each
-    give a row; other columns are ignored. With ``trust_markup`` off, all lines
-    are judged by the comparison with neighbouring pages alone.
+    give a row; other columns are ignored. With ``trust_markup`` off, the
+    comparison with neighbouring pages is not corrected by markup.
     """
     own = pages.select("page_id", "url", "html")
-    deleted = checkpointed(shared_page_lines(own, trust_markup))
+    deleted = checkpointed(shared_page_lines(own))
     if (deleted.agg(F.sum(16 + 4 * F.size("deleted"))).first()[0] or 0) <= BROADCAST_BYTES:
         deleted = F.broadcast(deleted)
     judged = own.withColumn("page_hash", _page_hash()).join(deleted, "page_hash", "left").drop("page_hash")
@@ -299,17 +300,20 @@ def main_texts(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     def make():
         def compute(texts):
-            out = []
+            out, counts = [], []
             for text in texts:
                 shared, _, page = text.decode("utf-8", "replace").partition("\n")
                 gone = set(map(int, shared.split()))
                 lines = page_lines(page)
-                marked = trust_markup and any(x.article for x in lines)
-                kept = [x.text for i, x in enumerate(lines) if (x.article if marked else i not in gone and not (trust_markup and x.article is False))]
-                out.append("\n\n".join(kept))
-            return out, list(map(len, out))
+                kept = [i not in gone for i in range(len(lines))]
+                if trust_markup:
+                    marked = any(x.article for x in lines)
+                    kept = [bool(x.article) if marked else stays and x.article is not False for stays, x in zip(kept, lines)]
+                out.append("\n\n".join(x.text for stays, x in zip(kept, lines) if stays))
+                counts.append(len(gone))
+            return out, list(map(len, out)), counts
 
         return compute
 
-    outputs = [("text", T.StringType()), ("n_chars", T.LongType())]
+    outputs = [("text", T.StringType()), ("n_chars", T.LongType()), ("n_shared", T.LongType())]
     return with_text_columns(packed, "html", outputs, make, drop=["html", "deleted"])
