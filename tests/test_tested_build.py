@@ -35,6 +35,18 @@ def test_a_fault_holds_back_what_rests_on_it_and_nothing_else(spark, scratch):
     assert wh.read(spark, "trips_deduplicated").count() == 2 and wh.read(spark, "fct_trips").count() == 1
 
 
+def test_held_back_trips_are_deduplicated_without_shuffling_all(spark, scratch, monkeypatch):
+    wh = runs.Warehouse(scratch)
+    rides = [trip(f"r{i % 25}", "2025-11-10 08:00", "2025-11-10 08:30", start_id=None) for i in range(27)]
+    _store(spark, wh, rides, [station("100.10", "2026-01-01")])
+    plans = []
+    monkeypatch.setattr(tested, "write_table", lambda df, path, **how: (plans.append((path, df)), write_table(df, path, **how)))
+    assert ("trips_deduplicated", True) in {(r.dataset, r.is_held_back) for r in tested.tested_build(spark, wh).collect()}
+    (held,) = (df for path, df in plans if "held_back" in path and path.endswith("/trips_deduplicated"))
+    assert held.count() == 25
+    assert "LeftAnti" in held._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_violations_in_derived_tables_stop_a_run(spark):
     twice = runs.Datasets(spark, trips_df(spark, [trip("a", "2025-11-10 08:00", "2025-11-10 05:00", start_id=None)] * 25))
     report = CheckReport()

@@ -60,6 +60,9 @@ def tested_build(spark: SparkSession, wh: Warehouse, today: dt.date | None = Non
     rows = []
     for name, parents in BUILT_FROM.items():
         held_back = not tainted.isdisjoint(parents)
+        if held_back and name == "trips_deduplicated":
+            # As the job that stores them does: only repeated rides are shuffled.
+            datasets.trips_deduplicated = runs.deduplicated(datasets.raw_trips)
         built = getattr(datasets, name)
         if held_back:
             write_table(built, f"{aside}/{name}")
