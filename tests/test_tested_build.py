@@ -117,6 +117,14 @@ def test_fact_differences_name_each_kind(spark):
     assert got == {("a", "missing", 0), ("b", "repeated", 2), ("c", "changed", 1)}
 
 
+def test_fact_differences_compare_rows_without_carrying_them(spark):
+    full = trips_df(spark, [trip("a", "2025-11-10 08:00", "2025-11-10 08:30", start_id="1.10", end_id=None)])
+    swapped = full.withColumns({"start_station_id": F.col("end_station_id"), "end_station_id": F.col("start_station_id")})
+    found = fact_differences(swapped, full)
+    assert [(r.ride_id, r.difference) for r in found.collect()] == [("a", "changed")]
+    assert "struct(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trips_find_their_file_without_being_shuffled(spark):
     days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
     rows = [(i, day, station, dt.date(2026, 1, 1)) for i, (day, station) in enumerate((d, s) for d in [None, *days] for s in [None, "a", "b", "b"])]

@@ -241,16 +241,17 @@ def fact_differences(incremental: DataFrame, full: DataFrame) -> DataFrame:
     """Rides whose rows in an incrementally kept trip fact are not exactly their one row in a full build.
 
     ``difference`` is ``missing``, ``repeated`` or ``changed``; all columns are
-    compared, null equal to null. The aggregate after the join carries only
-    counts and flags, never whole rows.
+    compared, null equal to null. Each row travels as its ride id and one hash of
+    all its columns, never whole.
     """
-    columns = [F.col(c) for c in full.columns]
-    kept = incremental.select("ride_id", F.struct(*columns).alias("kept"))
-    built = full.select("ride_id", F.struct(*columns).alias("built"))
+    # A hash passes over nulls, so it also takes in which columns are null.
+    row = F.xxhash64(*[F.col(c) for c in full.columns], *[F.col(c).isNull() for c in full.columns])
+    kept = incremental.select("ride_id", row.alias("kept"))
+    built = full.select("ride_id", row.alias("built"), "_batch_month")
     rides = built.join(kept, "ride_id", "left").groupBy("ride_id").agg(
         F.count("kept").alias("incremental_cnt"),
         F.bool_and(F.col("kept").eqNullSafe(F.col("built"))).alias("same"),
-        F.max("built._batch_month").alias("full_batch_month"),
+        F.max("_batch_month").alias("full_batch_month"),
     )
     count = F.col("incremental_cnt")
     difference = F.when(count == 0, "missing").when(count > 1, "repeated").otherwise("changed")
