@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tripmart.operators import nightly
@@ -51,3 +53,17 @@ def test_each_day_carries_all_that_needs_and_offers_allow(spark):
     for day in {d for _, d in net}:
         own = [n for (_, d), n in net.items() if d == day]
         assert carried[day] == min(sum(n for n in own if n > 0), -sum(n for n in own if n < 0))
+
+
+def test_thousands_of_stations_with_one_that_empties_take_seconds():
+    rng = np.random.default_rng(5)
+    lat, flows = np.sort(rng.uniform(40.6, 40.9, 3000)), rng.integers(-3, 5, 3000)
+    flows[0] -= flows.sum()
+    # Along one meridian, the least total is what has to pass between neighbours.
+    least = np.abs(np.cumsum(flows))[:-1] @ nightly.distances_km(np.array([[0, -74.0]]), np.column_stack([np.diff(lat), np.full(2999, -74.0)]))[0]
+    night = pd.DataFrame({"station_id": [f"s{i}" for i in range(3000)], "lat": lat, "lng": -74.0, "date_day": DAY, "net_flow": flows})
+    began = time.process_time()
+    plan = nightly._night(night[night.net_flow != 0])
+    assert time.process_time() - began < 30
+    assert plan.bikes_cnt.sum() == flows[flows > 0].sum()
+    assert least * (1 - 1e-6) <= plan.bikes_cnt @ plan.distance_km <= 1.05 * least
